@@ -66,7 +66,7 @@ def hour_of_day(c: Column | str) -> Column:
 def parse_mdy(c: Column | str) -> Column:
     """Date from month/day/year text (one or two digit month and day, four digit year); null if invalid."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "M/d/yyyy"))
 
 
 def field_year(d: Column | str) -> Column:
