@@ -149,7 +149,9 @@ def figure_series_job(
     counts = []
     for name, df in figure_series(tables, gate, cfg).items():
         write_csv_table(df, f"{series_folder}/{name}", single_file=True)
-        counts.append((name, spark.read.option("header", True).csv(f"{series_folder}/{name}").count()))
+        # Labels hold a line break, so a written row can span two lines of the file.
+        written = spark.read.option("header", True).option("multiLine", True).csv(f"{series_folder}/{name}")
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, "series string, rows bigint")
 
 
