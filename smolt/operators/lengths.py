@@ -28,10 +28,14 @@ def _site_years(trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
 
 
 def checked_weight(c: str = "SumOfCatchCount"):
-    """The row's fish count; a missing or negative count stops the job."""
+    """The row's fish count; a negative count stops the job.
+
+    A missing count (a bulk count recorded without a number) expands to no fish:
+    the length table lists only fish that were counted.
+    """
     w = F.col(c)
-    return F.when(w.isNull() | (w < 0), F.raise_error(F.lit("fish count must be a non-negative number"))).otherwise(
-        w
+    return F.when(w < 0, F.raise_error(F.lit("fish count must not be negative"))).otherwise(
+        F.coalesce(w, F.lit(0))
     ).cast("long")
 
 
