@@ -115,6 +115,55 @@ def sum_catch(rows: DataFrame, keys: tuple[str, ...] = CATCH_KEYS) -> DataFrame:
     return rows.groupBy(*keys).agg(all_present_sum("Count").alias("SumOfCatchCount"))
 
 
+def partial_sums(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per key: sum of the present counts, number of present counts and number of rows.
+
+    The three parts add up across any split of the rows, so partial sums of
+    separate inputs (or of separate stream batches) merge exactly with
+    ``merge_partial_sums``.
+    """
+    return rows.groupBy(*keys).agg(
+        F.sum("Count").alias("_sum"), F.count("Count").alias("_present"), F.count(F.lit(1)).alias("_rows")
+    )
+
+
+def merge_partial_sums(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Final ``SumOfCatchCount`` per key from partial sums; null when any count was missing."""
+    merged = partials.groupBy(*keys).agg(
+        F.sum("_sum").alias("_sum"), F.sum("_present").alias("_present"), F.sum("_rows").alias("_rows")
+    )
+    return merged.select(*keys, F.when(F.col("_present") == F.col("_rows"), F.col("_sum")).alias("SumOfCatchCount"))
+
+
+def cleaned_partials(
+    catch: DataFrame, corrected: DataFrame, valid: DataFrame, cutover: dt.date, keys: tuple[str, ...] = LENGTH_KEYS
+) -> DataFrame:
+    """Partial sums of the report-profile cleaned catch per ``keys``, splice rule applied.
+
+    Equals ``partial_sums(clean_report_rows(splice_corrections(...)), keys)``, but
+    the catch is cleaned and summed per sample and code combination *before* it
+    meets the sample table. Cleaning is row-wise and the splice rule only needs the
+    sample's date and the normalized mark (``None`` exactly when the recorded mark
+    is ``none`` or ``None``), so the order does not change the result. Summing first
+    uses map-side partial aggregation, so a tow holding a large share of all catch
+    rows reaches the join on ``SampleID`` as a handful of rows instead of one huge
+    partition.
+    """
+    flags = sample_cutover_flags(valid, cutover)
+    from_catch = partial_sums(clean_report_rows(salmon(catch).select(*ROW_COLUMNS)), keys)
+    kept = (
+        from_catch.join(flags, "SampleID")
+        .filter(~F.col("_pre") | (F.col("MarkCode") == "None"))
+        .drop("_pre")
+    )
+    replacements = (
+        corrected.withColumnRenamed("CWTCount", "Count")
+        .select(*ROW_COLUMNS)
+        .join(flags.filter(F.col("_pre")), "SampleID", "left_semi")
+    )
+    return kept.unionByName(partial_sums(clean_report_rows(replacements), keys))
+
+
 def clean_catch(spliced: DataFrame) -> DataFrame:
     """Report-profile cleaned catch summed per sample and code combination."""
     return sum_catch(clean_report_rows(spliced), CATCH_KEYS)
@@ -196,11 +245,9 @@ def catch_key_range(catch: DataFrame, window_samples: DataFrame) -> DataFrame:
     """Catch rows whose SampleID lies between the least and greatest SampleID of the window.
 
     A deliberate superset used to bound a database read: it keeps rows of samples
-    outside the window whose ids fall in range.
+    outside the window whose ids fall in range. The bounds are scalar subqueries,
+    computed once; the catch is only filtered, never joined or shuffled.
     """
-    bounds = window_samples.agg(F.min("SampleID").alias("_lo"), F.max("SampleID").alias("_hi"))
-    return (
-        catch.crossJoin(F.broadcast(bounds))
-        .filter(F.col("SampleID").between(F.col("_lo"), F.col("_hi")))
-        .select(*catch.columns)
-    )
+    lo = window_samples.select(F.min("SampleID")).scalar()
+    hi = window_samples.select(F.max("SampleID")).scalar()
+    return catch.filter(F.col("SampleID").between(lo, hi))

@@ -45,9 +45,10 @@ def distinct_stations(stations: DataFrame) -> DataFrame:
 
 def attach_stations(samples: DataFrame, stations: DataFrame) -> DataFrame:
     """Left join that adds each sample's site (``description``) and seine ``RegionCode``."""
-    st = distinct_stations(stations).select(
+    # The station list is a fixed set of physical sites (tens of rows), so it is broadcast.
+    st = F.broadcast(distinct_stations(stations).select(
         F.col("station_code").alias("_station"), "description", "RegionCode"
-    )
+    ))
     return samples.join(st, samples["StationCode"] == st["_station"], "left").drop("_station")
 
 

@@ -29,12 +29,28 @@ STEELHEAD_COUNT_COLUMNS = ("SampleID", "FieldYear", "OrganismCode", "Total_RBT",
 def attach_releases(catch: DataFrame, registry: DataFrame) -> DataFrame:
     """Left join of catch to the release registry on tag code; a missing code matches a missing code.
 
-    Repeated registry rows repeat the catch row, as in the registry itself. The
-    registry is small next to the catch; Spark broadcasts it when its measured size
-    is under the broadcast threshold and sort-merges otherwise.
+    Repeated registry rows repeat the catch row, as in the registry itself.
+    Untagged rows are most of the catch; in a hash join their null keys would all
+    land in one partition. They are therefore kept out of the join: they take the
+    release columns of null-coded registry rows, which are looked up by a join on
+    a constant key only when the registry has any (release codes are normally
+    never missing). Spark broadcasts the registry when its measured size is under
+    the broadcast threshold and sort-merges otherwise.
     """
     reg = registry.select(F.col("TagCode").alias("_reg_tag"), "RaceByCWT", "RatioUnmarkedvsMarked")
-    return catch.join(reg, catch["TagCode"].eqNullSafe(reg["_reg_tag"]), "left").drop("_reg_tag")
+    tagged = catch.filter(F.col("TagCode").isNotNull())
+    tagged = tagged.join(reg, tagged["TagCode"] == reg["_reg_tag"], "left").drop("_reg_tag")
+    untagged = catch.filter(F.col("TagCode").isNull())
+    null_coded = reg.filter(F.col("_reg_tag").isNull()).drop("_reg_tag")
+    if null_coded.limit(1).count() == 0:
+        untagged = untagged.withColumns(
+            {"RaceByCWT": F.lit(None).cast("string"), "RatioUnmarkedvsMarked": F.lit(None).cast("double")}
+        )
+    else:
+        untagged = untagged.withColumn("_null_key", F.lit(0)).join(
+            null_coded.withColumn("_null_key", F.lit(0)), "_null_key", "left"
+        ).drop("_null_key")
+    return tagged.unionByName(untagged)
 
 
 def resolve_race(r: Column) -> Column:

@@ -32,18 +32,24 @@ def require_empty(findings: DataFrame, what: str, show: int = 5) -> None:
 def reconcile_totals(
     catch: DataFrame, corrected: DataFrame, valid: DataFrame, cutover: dt.date, tolerance: int
 ) -> DataFrame:
-    """Fish totals before and after splicing in the corrected tag rows, for replaced rows and all rows."""
+    """Fish totals before and after splicing in the corrected tag rows, for replaced rows and all rows.
+
+    Catch counts are summed per sample and mark class before meeting the sample
+    table, so a sample with very many catch rows reaches the join as two rows.
+    Missing counts are skipped.
+    """
     flags = sample_cutover_flags(valid, cutover)
-    replaced = F.col("_pre") & ~in_set("MarkCode", C.UNMARKED_MARKS)
-    before = salmon(catch).join(flags, "SampleID").agg(
-        F.sum("Count").alias("_all_before"),
-        F.sum(F.when(replaced, F.col("Count"))).alias("_replaced_before"),
-        F.sum(F.when(~replaced, F.col("Count"))).alias("_kept"),
-    )
-    added = corrected.join(flags.filter(F.col("_pre")), "SampleID", "left_semi").agg(
-        F.sum("CWTCount").alias("_added")
+    per_sample = salmon(catch).groupBy(
+        "SampleID", in_set("MarkCode", C.UNMARKED_MARKS).alias("_unmarked")
+    ).agg(F.sum("Count").alias("_n"))
+    replaced = F.col("_pre") & ~F.col("_unmarked")
+    before = per_sample.join(flags, "SampleID").agg(
+        F.sum("_n").alias("_all_before"),
+        F.sum(F.when(replaced, F.col("_n"))).alias("_replaced_before"),
+        F.sum(F.when(~replaced, F.col("_n"))).alias("_kept"),
     )
-    both = before.crossJoin(added)
+    added = corrected.join(flags.filter(F.col("_pre")), "SampleID", "left_semi").select(F.sum("CWTCount")).scalar()
+    both = before.withColumn("_added", added)
     all_after = F.when(
         F.col("_kept").isNull() & F.col("_added").isNull(), F.lit(None).cast("long")
     ).otherwise(F.coalesce(F.col("_kept"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0)))

@@ -48,23 +48,21 @@ def wild_if_missing(counts: DataFrame, effort: DataFrame, by: Sequence[str] = ()
     """``Wild`` (per ``by`` group) when some effort sample has no row in ``counts``.
 
     Count rows only exist for samples of the effort, so a sample is missing exactly
-    when fewer distinct samples appear in the counts than in the effort.
+    when fewer distinct samples appear in the counts than in the effort. The effort
+    size is a scalar subquery, computed once.
     """
-    n_effort = effort.agg(F.count(F.lit(1)).alias("_n_effort"))
+    n_effort = effort.select(F.count(F.lit(1))).scalar()
     seen = counts.groupBy(*by).agg(F.countDistinct("SampleID").alias("_n_seen"))
-    return (
-        seen.crossJoin(F.broadcast(n_effort))
-        .filter(F.col("_n_seen") < F.col("_n_effort"))
-        .select(*by, F.lit(C.WILD).alias("Origin"))
-    )
+    return seen.filter(F.col("_n_seen") < n_effort).select(*by, F.lit(C.WILD).alias("Origin"))
 
 
 def category_domain(counts: DataFrame, effort: DataFrame, group_col: str | None = None) -> DataFrame:
     """Categories every sample is crossed with: observed groups x observed origins.
 
     Origins include ``Wild`` when some sample has no row. Both are taken over all
-    years. Groups are non-null values of ``group_col``. The result is bounded by the
-    code lists (at most a few race groups x five origins), so it is broadcast.
+    years. Groups are non-null values of ``group_col``. Both sides are bounded by
+    the code lists (at most three race groups or four races, and five origins), so
+    their product has at most 20 rows whatever the data volume.
     """
     origins = counts.select("Origin").unionByName(wild_if_missing(counts, effort)).distinct()
     if group_col is None:
@@ -79,13 +77,12 @@ def per_group_domain(counts: DataFrame, effort: DataFrame, group_col: str, group
     A group with no catch at all has only ``Wild``.
     """
     seen = counts.select(group_col, "Origin").filter(F.col(group_col).isin(list(groups)))
-    all_groups = F.broadcast(counts.sparkSession.createDataFrame([(g,) for g in groups], f"{group_col} string"))
-    n_effort = effort.agg(F.count(F.lit(1)).alias("_n_effort"))
+    all_groups = counts.sparkSession.createDataFrame([(g,) for g in groups], f"{group_col} string")
+    n_effort = effort.select(F.count(F.lit(1))).scalar()
     seen_samples = counts.groupBy(group_col).agg(F.countDistinct("SampleID").alias("_n_seen"))
     missing = (
         all_groups.join(seen_samples, group_col, "left")
-        .crossJoin(F.broadcast(n_effort))
-        .filter(F.coalesce(F.col("_n_seen"), F.lit(0)) < F.col("_n_effort"))
+        .filter(F.coalesce(F.col("_n_seen"), F.lit(0)) < n_effort)
         .select(group_col, F.lit(C.WILD).alias("Origin"))
     )
     return seen.unionByName(missing).distinct()

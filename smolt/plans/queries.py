@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smolt import config as C
+from smolt.functions import all_present_sum
 from smolt.operators import catch as K
 from smolt.operators import effort as E
 from smolt.operators import lengths as L
@@ -84,12 +85,15 @@ def catch_key_range(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFA
 
 def catch_table_totals(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     r = run_for(spark, root, cfg)
-    bounds = r.window_samples.agg(F.min("SampleID").alias("min_sample_id"), F.max("SampleID").alias("max_sample_id"))
     rows = K.catch_key_range(r.t.catch, r.window_samples)
-    from smolt.functions import all_present_sum
-
-    totals = rows.agg(F.count(F.lit(1)).alias("catch_rows"), all_present_sum("Count").alias("fish"))
-    return bounds.crossJoin(totals)
+    return rows.agg(
+        F.count(F.lit(1)).alias("catch_rows"), all_present_sum("Count").alias("fish")
+    ).select(
+        r.window_samples.select(F.min("SampleID")).scalar().alias("min_sample_id"),
+        r.window_samples.select(F.max("SampleID")).scalar().alias("max_sample_id"),
+        "catch_rows",
+        "fish",
+    )
 
 
 def orphan_catch_rows(spark: SparkSession, root: str) -> DataFrame:

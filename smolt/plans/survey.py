@@ -80,13 +80,20 @@ class SurveyRun:
     def spliced(self) -> DataFrame:
         return K.splice_corrections(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover)
 
+    @cached_property
+    def clean_partials(self) -> DataFrame:
+        """Partial sums of the cleaned catch per sample, code combination and fork length."""
+        return self._keep(
+            K.cleaned_partials(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover, K.LENGTH_KEYS)
+        )
+
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep(K.clean_catch(self.spliced))
+        return self._keep(K.merge_partial_sums(self.clean_partials, K.CATCH_KEYS))
 
     @cached_property
     def length_freq(self) -> DataFrame:
-        return K.length_frequency(self.spliced)
+        return K.merge_partial_sums(self.clean_partials, K.LENGTH_KEYS)
 
     @cached_property
     def tag_read_catch(self) -> DataFrame:

@@ -42,9 +42,7 @@ def catch_stream(spark: SparkSession, folder: str, file_name: str = "fish_catch.
 
 def _partial_sums(rows: DataFrame) -> DataFrame:
     """Per key: sum of counts, number of present counts and number of rows."""
-    return rows.groupBy(*KEYS).agg(
-        F.sum("Count").alias("_sum"), F.count("Count").alias("_present"), F.count(F.lit(1)).alias("_rows")
-    )
+    return K.partial_sums(rows, K.CATCH_KEYS)
 
 
 def _null_safe_on(a: DataFrame, b: DataFrame) -> list[Column]:
