@@ -785,3 +785,27 @@ GROUP BY a.Area
 UNION ALL
 SELECT 'gate_closure', count(*) FROM gate_closure_percent
 """)
+INDEX_CONSERVATION_CHECK_SQL = _q("""
+SELECT SampleID, Race, origin_sum, total FROM (
+  SELECT SampleID, Race, CAST(CASE WHEN count(Count) = count(*) THEN sum(Count) END AS BIGINT) AS origin_sum,
+         max(Total_CHN) AS total
+  FROM index_origin_counts GROUP BY SampleID, Race
+)
+WHERE origin_sum IS NULL OR total IS NULL OR origin_sum <> total
+""")
+SAMPLE_QUARANTINE_SQL = _q(f"""
+SELECT * FROM (
+  SELECT *,
+    CASE
+      WHEN NOT coalesce(SampleDate BETWEEN DATE '{_START}' AND DATE '{_END}', FALSE) THEN 'outside window'
+      WHEN NOT coalesce(regexp_full_match(SampleTime, '[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}'), FALSE)
+        THEN 'bad time'
+      WHEN NOT CAST(split_part(SampleTime, ':', 1) AS INTEGER) BETWEEN 6 AND 18 THEN 'outside daylight'
+      WHEN NOT coalesce(MethodCode IN ('KDTR', 'MWTR', 'SEIN'), FALSE) THEN 'method'
+      WHEN NOT coalesce(GearConditionCode IN ('1', '2'), FALSE) THEN 'gear condition'
+      WHEN NOT (FlowDebris IS NULL OR FlowDebris = 'N') THEN 'debris'
+    END AS failed_rule
+  FROM net_samples
+)
+WHERE failed_rule IS NOT NULL
+""")

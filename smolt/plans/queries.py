@@ -286,6 +286,17 @@ def duplicate_tag_audit(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.
     return Q.duplicate_tag_audit(r.t.releases, r.clean)
 
 
+def index_conservation_check(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Index origin groups (sample, race) whose origin counts do not add up to their total."""
+    return run_for(spark, root, cfg).index_conservation_check()
+
+
+def sample_quarantine(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Sample rows left out of the valid samples, each with the first rule it failed."""
+    r = run_for(spark, root, cfg)
+    return E.quarantine(r.t.samples, cfg)
+
+
 def field_year_check(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     return run_for(spark, root, cfg).field_year_check()
 

@@ -299,7 +299,9 @@ class SurveyRun:
         return O.conservation_failures(both, ("Gear", "SampleID", "CustomRaceGroup"), "Total_CHN")
 
     def index_conservation_check(self) -> DataFrame:
-        return O.conservation_failures(self.index_counts, ("SampleID", "Race"), "Total_CHN")
+        return O.conservation_failures(self.index_counts, ("SampleID", "Race"), "Total_CHN").select(
+            "SampleID", "Race", "origin_sum", "total"
+        )
 
     def field_year_check(self) -> DataFrame:
         y = self.cfg.report_year
