@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smolt import config as C
 from smolt.functions import all_present_sum, in_set
+from smolt.operators.joins import bounded_broadcast
 
 EXPANSION_COLUMNS = (
     "SampleID", "FieldYear", "OrganismCode", "TagCode", "RatioUnmarkedvsMarked", "Race", "MarkCode",
@@ -26,26 +27,56 @@ INDEX_COUNT_COLUMNS = ("SampleID", "FieldYear", "Race", "Total_CHN", "Origin", "
 STEELHEAD_COUNT_COLUMNS = ("SampleID", "FieldYear", "OrganismCode", "Total_RBT", "Origin", "Count")
 
 
+# Largest release registry broadcast to every task (about 50 bytes a row once projected).
+MAX_BROADCAST_RELEASES = 1_000_000
+
+
+def filled_ratio(c: Column | str = "RatioUnmarkedvsMarked") -> Column:
+    """Release ratio with a missing or NaN value made 0 (an infinite ratio is kept)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.nanvl(col, F.lit(0.0)), F.lit(0.0))
+
+
+def release_lookup(registry: DataFrame) -> DataFrame:
+    """Registry rows keyed by code, with ``_k``: registry rows sharing the code and filled ratio.
+
+    A catch row is repeated once per matching registry row, so a (sample, tag,
+    ratio) group holds ``_k`` copies of each of its catch rows.
+    """
+    same = Window.partitionBy("_reg_tag", "_ratio")
+    return registry.select(
+        F.col("TagCode").alias("_reg_tag"), "RaceByCWT", "RatioUnmarkedvsMarked",
+        filled_ratio().alias("_ratio"),
+    ).withColumn("_k", F.count(F.lit(1)).over(same)).drop("_ratio")
+
+
 def attach_releases(catch: DataFrame, registry: DataFrame) -> DataFrame:
     """Left join of catch to the release registry on tag code; a missing code matches a missing code.
 
+    Adds ``RaceByCWT``, ``RatioUnmarkedvsMarked`` and ``_k`` (see ``release_lookup``).
     Repeated registry rows repeat the catch row, as in the registry itself.
     Untagged rows are most of the catch; in a hash join their null keys would all
     land in one partition. They are therefore kept out of the join: they take the
     release columns of null-coded registry rows, which are looked up by a join on
     a constant key only when the registry has any (release codes are normally
-    never missing). Spark broadcasts the registry when its measured size is under
-    the broadcast threshold and sort-merges otherwise.
+    never missing). The registry is broadcast when it has at most
+    ``MAX_BROADCAST_RELEASES`` rows; a larger one is joined by shuffle, and a code
+    far more common than the others is then split by adaptive skew handling.
     """
-    reg = registry.select(F.col("TagCode").alias("_reg_tag"), "RaceByCWT", "RatioUnmarkedvsMarked")
+    reg = release_lookup(registry)
     tagged = catch.filter(F.col("TagCode").isNotNull())
-    tagged = tagged.join(reg, tagged["TagCode"] == reg["_reg_tag"], "left").drop("_reg_tag")
+    tagged = tagged.join(
+        bounded_broadcast(reg.filter(F.col("_reg_tag").isNotNull()), MAX_BROADCAST_RELEASES),
+        tagged["TagCode"] == reg["_reg_tag"], "left",
+    ).drop("_reg_tag")
     untagged = catch.filter(F.col("TagCode").isNull())
     null_coded = reg.filter(F.col("_reg_tag").isNull()).drop("_reg_tag")
     if null_coded.limit(1).count() == 0:
-        untagged = untagged.withColumns(
-            {"RaceByCWT": F.lit(None).cast("string"), "RatioUnmarkedvsMarked": F.lit(None).cast("double")}
-        )
+        untagged = untagged.withColumns({
+            "RaceByCWT": F.lit(None).cast("string"),
+            "RatioUnmarkedvsMarked": F.lit(None).cast("double"),
+            "_k": F.lit(None).cast("long"),
+        })
     else:
         untagged = untagged.withColumn("_null_key", F.lit(0)).join(
             null_coded.withColumn("_null_key", F.lit(0)), "_null_key", "left"
@@ -64,37 +95,56 @@ def resolve_race(r: Column) -> Column:
     )
 
 
-def expand_tags(df: DataFrame) -> DataFrame:
-    """Marked count per tag within a sample and the expected unmarked hatchery fish it stands for.
+def tag_totals(rows: DataFrame) -> DataFrame:
+    """Per (sample, species, tag): the marked fish, or null when the tag also has unmarked rows
+    or a marked row without a count. ``MarkCode`` must already be ``Marked`` or ``None``."""
+    raw = F.when(F.col("MarkCode") == "Marked", F.col("SumOfCatchCount"))
+    return rows.filter(F.col("TagCode").isNotNull()).groupBy("SampleID", "OrganismCode", "TagCode").agg(
+        F.when(F.count(raw) == F.count(F.lit(1)), F.sum(raw)).alias("_tag_total")
+    )
+
 
-    The marked total of a (sample, species, tag, ratio) group is repeated on each of
-    its marked, tagged rows, so a tag spread over several rows is expanded once per
-    row; an unmarked row in the group makes the total 0. A missing or NaN ratio is 0.
+def expand_tags(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Release race and ratio, marked count per tag and the expected unmarked hatchery fish it stands for.
+
+    ``rows`` are catch rows with ``MarkCode`` ``Marked`` or ``None``. The marked total
+    of a (sample, species, tag, ratio) group is repeated on each of its marked, tagged
+    rows, so a tag spread over several rows is expanded once per row; an unmarked
+    row in the group makes the total 0. A missing or NaN ratio is 0.
+
+    The group total is summed per (sample, species, tag) before the registry join
+    and joined back by sample, instead of a window over the joined rows: a window
+    would inherit the registry join's partitioning by tag code, keeping a very
+    common code in one task. Each catch row matches ``_k`` registry rows of its
+    code and ratio, which multiplies the group total by ``_k``.
     """
-    ratio = F.coalesce(F.nanvl(F.col("RatioUnmarkedvsMarked"), F.lit(0.0)), F.lit(0.0))
+    keys = ["SampleID", "OrganismCode", "TagCode"]
+    with_totals = rows.join(tag_totals(rows), keys, "left")
+    joined = attach_releases(with_totals, registry)
     marked = F.col("MarkCode") == "Marked"
-    w = Window.partitionBy("SampleID", "OrganismCode", "TagCode", "RatioUnmarkedvsMarked")
-    raw = F.when(marked, F.col("SumOfCatchCount"))
-    group_total = F.when(F.count(raw).over(w) == F.count(F.lit(1)).over(w), F.sum(raw).over(w))
-    per_tag = F.coalesce(F.when(marked & F.col("TagCode").isNotNull(), group_total), F.lit(0)).cast("long")
+    per_tag = F.coalesce(
+        F.when(marked & F.col("TagCode").isNotNull(), F.col("_tag_total") * F.coalesce(F.col("_k"), F.lit(1))),
+        F.lit(0),
+    ).cast("long")
     return (
-        df.withColumn("RatioUnmarkedvsMarked", ratio)
-        .withColumn("Marked_Count", F.coalesce(raw, F.lit(0)).cast("long"))
+        joined.withColumn("RatioUnmarkedvsMarked", filled_ratio())
+        .withColumn("Marked_Count", F.coalesce(F.when(marked, F.col("SumOfCatchCount")), F.lit(0)).cast("long"))
         .withColumn("Marked_Count_per_tagcode", per_tag)
         .withColumn(
             "Unmarked_Count_per_tagcode",
             F.coalesce(F.nanvl(F.col("RatioUnmarkedvsMarked") * F.col("Marked_Count_per_tagcode"), F.lit(0.0)),
                        F.lit(0.0)),
         )
+        .drop("_tag_total", "_k")
     )
 
 
 def chinook_expansion(clean: DataFrame, registry: DataFrame, effort: DataFrame) -> DataFrame:
     """Report profile: per Chinook catch row of the effort's samples, race and tag expansion."""
-    chn = clean.filter(F.col("OrganismCode") == C.CHINOOK)
-    joined = attach_releases(chn.join(effort.select("SampleID", "FieldYear"), "SampleID"), registry)
-    raced = joined.withColumn("Race", resolve_race(F.coalesce(F.col("RaceByCWT"), F.col("RaceByTag"))))
-    return expand_tags(raced).select(*EXPANSION_COLUMNS)
+    chn = clean.filter(F.col("OrganismCode") == C.CHINOOK).join(effort.select("SampleID", "FieldYear"), "SampleID")
+    expanded = expand_tags(chn, registry)
+    raced = expanded.withColumn("Race", resolve_race(F.coalesce(F.col("RaceByCWT"), F.col("RaceByTag"))))
+    return raced.select(*EXPANSION_COLUMNS)
 
 
 def report_race_group() -> Column:
@@ -163,14 +213,17 @@ def index_expansion(clean_index: DataFrame, registry: DataFrame, effort: DataFra
     Unknown for marked fish and to the length race otherwise; an empty race is kept
     as is and matches no race group.
     """
-    chn = clean_index.filter(F.col("OrganismCode") == C.CHINOOK)
-    joined = attach_releases(chn.join(effort.select("SampleID", "FieldYear"), "SampleID"), registry)
     marked = F.when(in_set("MarkCode", C.UNMARKED_MARKS), F.lit("None")).otherwise(F.lit("Marked"))
+    chn = (
+        clean_index.filter(F.col("OrganismCode") == C.CHINOOK)
+        .join(effort.select("SampleID", "FieldYear"), "SampleID")
+        .withColumn("MarkCode", marked)
+    )
+    expanded = expand_tags(chn, registry)
     r = F.coalesce(F.col("RaceByCWT"), F.col("RaceByTag"))
     race = F.when(r.isNotNull(), r).when(F.col("MarkCode") == "Marked", F.lit(C.UNKNOWN)).otherwise(
         F.col("RaceByLength"))
-    raced = joined.withColumn("MarkCode", marked).withColumn("Race", race)
-    return expand_tags(raced).select(*EXPANSION_COLUMNS)
+    return expanded.withColumn("Race", race).select(*EXPANSION_COLUMNS)
 
 
 def index_origin_counts(expansion: DataFrame, profile: C.Profile = C.INDEX) -> DataFrame:

@@ -111,3 +111,24 @@ def test_zero_fill_crosses_every_sample_with_every_category(spark, tables):
     assert cpue.count() == 4 * len(groups) * len(origins)
     winter_unknown = cpue.filter("CustomRaceGroup = 'Winter' AND Origin = 'Unknown'").collect()
     assert all(r["Count"] == 0 and r["CPUE"] == 0.0 for r in winter_unknown)
+
+
+def test_repeated_release_rows_repeat_catch_rows(spark, scratch):
+    """A code listed twice in the registry repeats each catch row, and each copy counts in the tag total."""
+    folder = write_survey(
+        spark,
+        f"{scratch}/repeated_release",
+        survey_stations=STATIONS,
+        net_samples=[sample(1, "2020-03-10")],
+        fish_catch=[
+            fish(1, 1, mark="AdClipped", tag="000111", race_tag="Fall", count=2),
+            fish(2, 1, count=30),
+        ],
+        hatchery_releases=[release("000111", "3", marked=100.0, unmarked=150.0)] * 2,
+    )
+    exp = q.chinook_trawl_expansion(spark, folder).filter("MarkCode = 'Marked'").collect()
+    assert [r["Marked_Count_per_tagcode"] for r in exp] == [4, 4]
+    assert [r["Unmarked_Count_per_tagcode"] for r in exp] == [6.0, 6.0]
+    c = _counts(q.chinook_trawl_origin_counts(spark, folder))
+    assert c[(1, "Marked_Total")] == (4, 34, "Not_SpringWinter")
+    assert c[(1, "Unmarked_Total")][0] == 12 and c[(1, "Wild")][0] == 18
