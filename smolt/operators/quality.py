@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from smolt import config as C
 from smolt.functions import in_set, strip_tag_suffix
 from smolt.operators.catch import ROW_COLUMNS, salmon, sample_cutover_flags
+from smolt.operators.joins import bounded_broadcast
+from smolt.operators.origin import MAX_BROADCAST_RELEASES
 
 
 class CheckFailed(RuntimeError):
@@ -91,7 +93,10 @@ def duplicate_tag_audit(releases: DataFrame, clean: DataFrame) -> DataFrame:
         .select(strip_tag_suffix("tag_code_or_release_id").alias("TagCode"))
         .distinct()
     )
-    chn = clean.filter(F.col("OrganismCode") == C.CHINOOK).join(bases, "TagCode", "left_semi")
+    # Re-used codes are a small part of the registry; beyond the bound the semi-join shuffles.
+    chn = clean.filter(F.col("OrganismCode") == C.CHINOOK).join(
+        bounded_broadcast(bases, MAX_BROADCAST_RELEASES), "TagCode", "left_semi"
+    )
     return chn.groupBy("RaceByTag").agg(
         F.sum("SumOfCatchCount").alias("fish"), F.count(F.lit(1)).alias("rows")
     )
