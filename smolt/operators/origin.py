@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from smolt import config as C
 from smolt.functions import all_present_sum, in_set
-from smolt.operators.joins import bounded_broadcast
 
 EXPANSION_COLUMNS = (
     "SampleID", "FieldYear", "OrganismCode", "TagCode", "RatioUnmarkedvsMarked", "Race", "MarkCode",
@@ -64,20 +63,23 @@ def attach_releases(catch: DataFrame, registry: DataFrame) -> DataFrame:
     far more common than the others is then split by adaptive skew handling.
     """
     reg = release_lookup(registry)
+    rows, null_coded_rows = registry.agg(
+        F.count(F.lit(1)), F.count(F.when(F.col("TagCode").isNull(), 1))
+    ).first()
+    coded = reg.filter(F.col("_reg_tag").isNotNull())
+    if rows <= MAX_BROADCAST_RELEASES:
+        coded = F.broadcast(coded)
     tagged = catch.filter(F.col("TagCode").isNotNull())
-    tagged = tagged.join(
-        bounded_broadcast(reg.filter(F.col("_reg_tag").isNotNull()), MAX_BROADCAST_RELEASES),
-        tagged["TagCode"] == reg["_reg_tag"], "left",
-    ).drop("_reg_tag")
+    tagged = tagged.join(coded, tagged["TagCode"] == coded["_reg_tag"], "left").drop("_reg_tag")
     untagged = catch.filter(F.col("TagCode").isNull())
-    null_coded = reg.filter(F.col("_reg_tag").isNull()).drop("_reg_tag")
-    if null_coded.limit(1).count() == 0:
+    if null_coded_rows == 0:
         untagged = untagged.withColumns({
             "RaceByCWT": F.lit(None).cast("string"),
             "RatioUnmarkedvsMarked": F.lit(None).cast("double"),
             "_k": F.lit(None).cast("long"),
         })
     else:
+        null_coded = reg.filter(F.col("_reg_tag").isNull()).drop("_reg_tag")
         untagged = untagged.withColumn("_null_key", F.lit(0)).join(
             null_coded.withColumn("_null_key", F.lit(0)), "_null_key", "left"
         ).drop("_null_key")
@@ -95,15 +97,6 @@ def resolve_race(r: Column) -> Column:
     )
 
 
-def tag_totals(rows: DataFrame) -> DataFrame:
-    """Per (sample, species, tag): the marked fish, or null when the tag also has unmarked rows
-    or a marked row without a count. ``MarkCode`` must already be ``Marked`` or ``None``."""
-    raw = F.when(F.col("MarkCode") == "Marked", F.col("SumOfCatchCount"))
-    return rows.filter(F.col("TagCode").isNotNull()).groupBy("SampleID", "OrganismCode", "TagCode").agg(
-        F.when(F.count(raw) == F.count(F.lit(1)), F.sum(raw)).alias("_tag_total")
-    )
-
-
 def expand_tags(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Release race and ratio, marked count per tag and the expected unmarked hatchery fish it stands for.
 
@@ -112,15 +105,16 @@ def expand_tags(rows: DataFrame, registry: DataFrame) -> DataFrame:
     rows, so a tag spread over several rows is expanded once per row; an unmarked
     row in the group makes the total 0. A missing or NaN ratio is 0.
 
-    The group total is summed per (sample, species, tag) before the registry join
-    and joined back by sample, instead of a window over the joined rows: a window
-    would inherit the registry join's partitioning by tag code, keeping a very
-    common code in one task. Each catch row matches ``_k`` registry rows of its
-    code and ratio, which multiplies the group total by ``_k``.
+    The group total is taken per (sample, species, tag) before the registry join,
+    with a window keyed by sample: a window over the joined rows would inherit the
+    registry join's partitioning by tag code and keep a very common code in one
+    task. Each catch row then matches ``_k`` registry rows of its code and ratio,
+    which multiplies the group total by ``_k``.
     """
-    keys = ["SampleID", "OrganismCode", "TagCode"]
-    with_totals = rows.join(tag_totals(rows), keys, "left")
-    joined = attach_releases(with_totals, registry)
+    w = Window.partitionBy("SampleID", "OrganismCode", "TagCode")
+    raw = F.when(F.col("MarkCode") == "Marked", F.col("SumOfCatchCount"))
+    group_total = F.when(F.count(raw).over(w) == F.count(F.lit(1)).over(w), F.sum(raw).over(w))
+    joined = attach_releases(rows.withColumn("_tag_total", group_total), registry)
     marked = F.col("MarkCode") == "Marked"
     per_tag = F.coalesce(
         F.when(marked & F.col("TagCode").isNotNull(), F.col("_tag_total") * F.coalesce(F.col("_k"), F.lit(1))),

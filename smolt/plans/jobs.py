@@ -20,7 +20,7 @@ from smolt.operators import quality as Q
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
 from smolt.plans.backfill import report_backfill_job
-from smolt.plans.survey import SurveyRun
+from smolt.plans.survey import SurveyRun, shared_run
 from smolt.sources.sinks import shared_root, write_csv_table, write_parquet_table
 from smolt.sources.tables import load_survey, read_csv, read_table, stored_schema
 
@@ -75,11 +75,8 @@ def report_tables_job(
 ) -> DataFrame:
     """Raw survey tables to the ten report tables of ``cfg.report_year``; returns (table_name, rows)."""
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    run = SurveyRun(load_survey(spark, root), cfg)
-    try:
-        counts = write_report_tables(run, year_folder(_out(spark, out_root, "report_tables", root), cfg.report_year))
-    finally:
-        run.release()
+    run = shared_run(spark, root, cfg)
+    counts = write_report_tables(run, year_folder(_out(spark, out_root, "report_tables", root), cfg.report_year))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -92,18 +89,15 @@ def annual_index_job(
     beside the index) without stopping the job.
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    run = SurveyRun(load_survey(spark, root), cfg)
+    run = shared_run(spark, root, cfg)
     folder = _out(spark, out_root, "annual_index", root)
-    try:
-        misses = run.index_conservation_check()
-        write_parquet_table(misses, f"{folder}/Annual_Index{cfg.report_year}_conservation")
-        n_miss = spark.read.parquet(f"{folder}/Annual_Index{cfg.report_year}_conservation").count()
-        if n_miss:
-            log.warning("%d index origin groups do not add up to their totals", n_miss)
-        path = f"{folder}/Annual_Index{cfg.report_year}"
-        write_csv_table(run.annual_index(), path, single_file=True)
-    finally:
-        run.release()
+    misses = run.index_conservation_check()
+    write_parquet_table(misses, f"{folder}/Annual_Index{cfg.report_year}_conservation")
+    n_miss = spark.read.parquet(f"{folder}/Annual_Index{cfg.report_year}_conservation").count()
+    if n_miss:
+        log.warning("%d index origin groups do not add up to their totals", n_miss)
+    path = f"{folder}/Annual_Index{cfg.report_year}"
+    write_csv_table(run.annual_index(), path, single_file=True)
     return read_csv(spark, path, schemas.ANNUAL_INDEX, null_value="NA")
 
 

@@ -19,12 +19,12 @@ from smolt.operators import quality as Q
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
 from smolt.operators.compare import compare_averaging as _compare_averaging
-from smolt.plans.survey import SurveyRun
+from smolt.plans.survey import SurveyRun, shared_run
 from smolt.sources.tables import load_survey, stored_schema
 
 
 def run_for(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> SurveyRun:
-    return SurveyRun(load_survey(spark, root), cfg)
+    return shared_run(spark, root, cfg)
 
 
 # ---- releases -----------------------------------------------------------------

@@ -24,7 +24,7 @@ from smolt.operators import quality as Q
 from smolt.operators import rates as R
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
-from smolt.sources.tables import SurveyTables
+from smolt.sources.tables import SurveyTables, load_survey
 
 CHN_TRAWL_CATS = ("CustomRaceGroup", "Origin")
 RBT_CATS = ("Origin",)
@@ -34,22 +34,31 @@ class SurveyRun:
     """Lazily built tables of one run over ``tables`` with settings ``cfg``.
 
     Intermediate tables read by several products (effort, cleaned catch, origin
-    counts) are persisted (memory, spilling to disk) the first time they are
-    computed, so one product or job computes each of them once. ``release()``
-    drops them. A lost executor's cached blocks are recomputed from lineage.
+    counts) are kept the first time they are built, so each is computed once:
+
+    * ``share="persist"`` (whole jobs) caches them in memory, spilling to disk;
+      ``release()`` drops them when the job is done. A lost executor's blocks are
+      recomputed from lineage.
+    * ``share="checkpoint"`` (single queries) writes them eagerly to the session's
+      checkpoint folder, cutting the lineage: the returned plan stays small and no
+      cached data outlives the query. Without a checkpoint folder it falls back to
+      plain plans.
+    * ``share=False`` keeps plain plans; identical parts of one plan still share
+      exchanges.
     """
 
-    def __init__(self, tables: SurveyTables, cfg: C.SurveyConfig = C.DEFAULT, share: bool = True):
+    def __init__(self, tables: SurveyTables, cfg: C.SurveyConfig = C.DEFAULT, share: bool | str = "persist"):
         self.t = tables
         self.cfg = cfg
-        self.share = share
+        self.share = "persist" if share is True else share
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.share:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
+        if self.share == "persist":
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(df)
+        elif self.share == "checkpoint" and df.sparkSession.sparkContext.getCheckpointDir():
+            df = df.checkpoint(eager=True)
         return df
 
     def release(self) -> None:
@@ -325,3 +334,29 @@ class SurveyRun:
             "TagCode", "RatioUnmarkedvsMarked", "Race", "MarkCode", "SumOfCatchCount", "Marked_Count",
             "Marked_Count_per_tagcode", "Unmarked_Count_per_tagcode",
         )
+
+
+_current: dict[tuple, SurveyRun] = {}
+
+
+def shared_run(spark, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> SurveyRun:
+    """The run over the tables in ``root`` with settings ``cfg``, shared by consecutive queries and jobs.
+
+    Work over the same tables and settings reuses one run, so effort, cleaned
+    catch and origin counts are computed and cached once for all of it. Asking for
+    other tables or settings releases the previous run's cached tables, so a
+    session holds at most one run's intermediates; a DataFrame returned earlier
+    stays valid and recomputes what it needs. Call ``release_runs()`` after the
+    input tables change.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), cfg)
+    if key not in _current:
+        release_runs()
+        _current[key] = SurveyRun(load_survey(spark, root), cfg, share="persist")
+    return _current[key]
+
+
+def release_runs() -> None:
+    """Drops the cached intermediates of the shared run."""
+    while _current:
+        _current.popitem()[1].release()
