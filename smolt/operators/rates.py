@@ -68,7 +68,7 @@ def category_domain(counts: DataFrame, effort: DataFrame, group_col: str | None
     if group_col is None:
         return origins
     groups = counts.select(group_col).filter(F.col(group_col).isNotNull()).distinct()
-    return groups.crossJoin(origins)
+    return groups.crossJoin(F.broadcast(origins))
 
 
 def per_group_domain(counts: DataFrame, effort: DataFrame, group_col: str, groups: Sequence[str]) -> DataFrame:
