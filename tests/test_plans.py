@@ -66,8 +66,10 @@ def test_catch_is_summed_before_it_meets_the_samples(spark, small):
     from smolt import config as C
     from smolt.operators import catch as K
     from smolt.operators import effort as E
+    from smolt.plans.survey import release_runs
     from smolt.sources.tables import load_survey
 
+    release_runs()  # cached tables of earlier queries would stand in for the plan under test
     t = load_survey(spark, small)
     valid = E.valid_samples(t.samples, t.stations, C.DEFAULT)
     partials = K.cleaned_partials(t.catch, t.corrected_tags, valid, C.DEFAULT.cutover)
