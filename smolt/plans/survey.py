@@ -198,27 +198,50 @@ class SurveyRun:
             cnt = cnt.filter(F.col("FieldYear") == year)
         return R.nested_means(eff, cnt.drop("FieldYear"), domain, cats, levels)
 
-    def chinook_trawl_monthly(self, year: int | None) -> DataFrame:
+    # Monthly means of every field year are computed once per series and kept: they are
+    # small (sites x months x years x categories) and feed both the report-year monthly
+    # table (a filter, since the category domain spans all years anyway) and the annual means.
+    @cached_property
+    def _chn_trawl_monthly_all(self) -> DataFrame:
         m = self._means(self.trawl, self.chn_trawl_counts, self.chn_trawl_domain, CHN_TRAWL_CATS, R.TRAWL_LEVELS,
-                        year)
-        return m.select("FieldYear", "MONTH", "description", F.lit(C.CHINOOK).alias("OrganismCode"),
-                        "CustomRaceGroup", "Origin", "AvgCPUE")
+                        None)
+        return self._keep(m.select("FieldYear", "MONTH", "description", F.lit(C.CHINOOK).alias("OrganismCode"),
+                                   "CustomRaceGroup", "Origin", "AvgCPUE"))
 
-    def chinook_seine_monthly(self, year: int | None) -> DataFrame:
+    @cached_property
+    def _chn_seine_monthly_all(self) -> DataFrame:
         m = self._means(self.seine, self.chn_seine_counts, self.chn_seine_domain, CHN_TRAWL_CATS, R.SEINE_LEVELS,
-                        year)
-        return m.select("FieldYear", "MONTH", "RegionCode", F.lit(C.CHINOOK).alias("OrganismCode"),
-                        "CustomRaceGroup", "Origin", "AvgCPUE")
+                        None)
+        return self._keep(m.select("FieldYear", "MONTH", "RegionCode", F.lit(C.CHINOOK).alias("OrganismCode"),
+                                   "CustomRaceGroup", "Origin", "AvgCPUE"))
+
+    @cached_property
+    def _rbt_trawl_monthly_all(self) -> DataFrame:
+        m = self._means(self.trawl, self.rbt_trawl_counts, self.rbt_trawl_domain, RBT_CATS, R.TRAWL_LEVELS, None)
+        return self._keep(m.select("FieldYear", "MONTH", "description", F.lit(C.STEELHEAD).alias("OrganismCode"),
+                                   "Origin", "AvgCPUE"))
+
+    @cached_property
+    def _rbt_seine_monthly_all(self) -> DataFrame:
+        m = self._means(self.seine, self.rbt_seine_counts, self.rbt_seine_domain, RBT_CATS, R.SEINE_LEVELS, None)
+        return self._keep(m.select("FieldYear", "MONTH", "RegionCode", F.lit(C.STEELHEAD).alias("OrganismCode"),
+                                   "Origin", "AvgCPUE"))
+
+    @staticmethod
+    def _for_year(monthly: DataFrame, year: int | None) -> DataFrame:
+        return monthly if year is None else monthly.filter(F.col("FieldYear") == year)
+
+    def chinook_trawl_monthly(self, year: int | None) -> DataFrame:
+        return self._for_year(self._chn_trawl_monthly_all, year)
+
+    def chinook_seine_monthly(self, year: int | None) -> DataFrame:
+        return self._for_year(self._chn_seine_monthly_all, year)
 
     def steelhead_trawl_monthly(self, year: int | None) -> DataFrame:
-        m = self._means(self.trawl, self.rbt_trawl_counts, self.rbt_trawl_domain, RBT_CATS, R.TRAWL_LEVELS, year)
-        return m.select("FieldYear", "MONTH", "description", F.lit(C.STEELHEAD).alias("OrganismCode"), "Origin",
-                        "AvgCPUE")
+        return self._for_year(self._rbt_trawl_monthly_all, year)
 
     def steelhead_seine_monthly(self, year: int | None) -> DataFrame:
-        m = self._means(self.seine, self.rbt_seine_counts, self.rbt_seine_domain, RBT_CATS, R.SEINE_LEVELS, year)
-        return m.select("FieldYear", "MONTH", "RegionCode", F.lit(C.STEELHEAD).alias("OrganismCode"), "Origin",
-                        "AvgCPUE")
+        return self._for_year(self._rbt_seine_monthly_all, year)
 
     def chinook_trawl_annual(self) -> DataFrame:
         return R.annual_means(self.chinook_trawl_monthly(None),
