@@ -53,12 +53,16 @@ class SurveyRun:
         self.share = "persist" if share is True else share
         self._kept: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, durable: bool = False) -> DataFrame:
+        """Keeps ``df`` for reuse; ``durable`` tables (those built from a full catch scan) are
+        written to the session's checkpoint folder when one is set, so a lost executor costs
+        a re-read of that table, not a rescan of the catch."""
+        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
+        if has_folder and (durable or self.share == "checkpoint"):
+            return df.checkpoint(eager=True)
         if self.share == "persist":
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
-        elif self.share == "checkpoint" and df.sparkSession.sparkContext.getCheckpointDir():
-            df = df.checkpoint(eager=True)
         return df
 
     def release(self) -> None:
@@ -93,7 +97,8 @@ class SurveyRun:
     def clean_partials(self) -> DataFrame:
         """Partial sums of the cleaned catch per sample, code combination and fork length."""
         return self._keep(
-            K.cleaned_partials(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover, K.LENGTH_KEYS)
+            K.cleaned_partials(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover, K.LENGTH_KEYS),
+            durable=True,
         )
 
     @cached_property
@@ -110,7 +115,7 @@ class SurveyRun:
 
     @cached_property
     def clean_index(self) -> DataFrame:
-        return self._keep(K.clean_catch_index(self.tag_read_catch))
+        return self._keep(K.clean_catch_index(self.tag_read_catch), durable=True)
 
     @cached_property
     def registry(self) -> DataFrame:

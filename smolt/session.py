@@ -34,6 +34,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Checkpoint files of tables no longer referenced are removed by the context cleaner.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in SQL_SETTINGS.items():
         builder = builder.config(k, v)
