@@ -66,10 +66,12 @@ class SurveyRun:
         return df
 
     def release(self) -> None:
-        """Drops every table this run persisted."""
-        for df in self._kept:
+        """Drops every table this run persisted (nothing to do once its session has stopped)."""
+        kept, self._kept = self._kept, []
+        if not kept or self.t.samples.sparkSession.sparkContext._jsc is None:
+            return
+        for df in kept:
             df.unpersist()
-        self._kept.clear()
 
     # ---- effort -------------------------------------------------------------
     @cached_property

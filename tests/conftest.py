@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import os
 import sys
 import tempfile
@@ -12,7 +13,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from smolt.session import local_session  # noqa: E402
+local_session = importlib.import_module("smolt.session").local_session
 
 
 def data_dir(name: str) -> str:
