@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smolt import config as C
 from smolt.functions import field_year, hour_of_day, in_set, month_abbrev
+from smolt.operators.joins import bounded_broadcast
 
 VALID_COLUMNS = (
     "SampleID", "SampleDate", "StationCode", "description", "RegionCode", "MethodCode", "Volume",
@@ -29,6 +30,9 @@ OUTLIER_COLUMNS = (
     "SampleID", "SampleDate", "StationCode", "description", "MethodCode", "Volume", "FieldYear", "MONTH", "DAY",
 )
 
+# Largest station list broadcast to every task.
+MAX_BROADCAST_STATIONS = 100_000
+
 # First and last hour of the day (inclusive) in which a sample counts as daylight.
 DAYLIGHT_HOURS = (6, 18)
 
@@ -45,10 +49,12 @@ def distinct_stations(stations: DataFrame) -> DataFrame:
 
 def attach_stations(samples: DataFrame, stations: DataFrame) -> DataFrame:
     """Left join that adds each sample's site (``description``) and seine ``RegionCode``."""
-    # The station list is a fixed set of physical sites (tens of rows), so it is broadcast.
-    st = F.broadcast(distinct_stations(stations).select(
-        F.col("station_code").alias("_station"), "description", "RegionCode"
-    ))
+    # The station list is a fixed set of physical sites (tens of rows); it is broadcast after
+    # checking that it really is small.
+    st = bounded_broadcast(
+        distinct_stations(stations).select(F.col("station_code").alias("_station"), "description", "RegionCode"),
+        MAX_BROADCAST_STATIONS,
+    )
     return samples.join(st, samples["StationCode"] == st["_station"], "left").drop("_station")
 
 
