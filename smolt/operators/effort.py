@@ -140,18 +140,38 @@ def outlier_count(valid: DataFrame) -> DataFrame:
     return volume_outliers(valid).agg(F.count(F.lit(1)).alias("outliers"))
 
 
-def seine_effort(valid: DataFrame) -> DataFrame:
-    """Beach seine hauls used for CPUE.
+def seine_rules() -> list[tuple[str, Column]]:
+    """(rule name, passing condition) for a valid seine haul to count in seine CPUE.
 
     Only the haul length is bounded; width and depth are not, and a zero volume is kept.
     """
-    return valid.filter(
-        (F.col("MethodCode") == "SEIN")
-        & F.coalesce(F.col("SeineLength") <= C.MAX_SEINE_LENGTH, F.lit(False))
-        & F.col("Volume").isNotNull()
-        & F.col("RegionCode").isNotNull()
-        & ~in_set("StationCode", C.EXCLUDED_SEINE_STATIONS)
-    ).select(*SEINE_COLUMNS)
+    return [
+        ("length", F.coalesce(F.col("SeineLength") <= C.MAX_SEINE_LENGTH, F.lit(False))),
+        ("no volume", F.col("Volume").isNotNull()),
+        ("no region", F.col("RegionCode").isNotNull()),
+        ("excluded station", ~in_set("StationCode", C.EXCLUDED_SEINE_STATIONS)),
+    ]
+
+
+def seine_effort(valid: DataFrame) -> DataFrame:
+    """Beach seine hauls used for CPUE."""
+    cond = F.col("MethodCode") == "SEIN"
+    for _, rule in seine_rules():
+        cond = cond & rule
+    return valid.filter(cond).select(*SEINE_COLUMNS)
+
+
+def seine_outliers(valid: DataFrame) -> DataFrame:
+    """Valid seine hauls left out of seine CPUE, each with the first seine rule it failed."""
+    reason = None
+    for name, rule in seine_rules():
+        reason = (F.when(~rule, F.lit(name)) if reason is None else reason.when(~rule, F.lit(name)))
+    return (
+        valid.filter(F.col("MethodCode") == "SEIN")
+        .withColumn("failed_rule", reason)
+        .filter(F.col("failed_rule").isNotNull())
+        .select(*SEINE_COLUMNS, "failed_rule")
+    )
 
 
 def region_location(region: Column | str = "RegionCode") -> Column:

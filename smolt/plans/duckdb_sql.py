@@ -809,3 +809,16 @@ SELECT * FROM (
 )
 WHERE failed_rule IS NOT NULL
 """)
+SEINE_OUTLIERS_SQL = _q("""
+SELECT * FROM (
+  SELECT *,
+    CASE
+      WHEN NOT coalesce(SeineLength <= 15, FALSE) THEN 'length'
+      WHEN Volume IS NULL THEN 'no volume'
+      WHEN RegionCode IS NULL THEN 'no region'
+      WHEN StationCode IN ({_EXCLUDED_SEINE}) THEN 'excluded station'
+    END AS failed_rule
+  FROM valid_samples WHERE MethodCode = 'SEIN'
+)
+WHERE failed_rule IS NOT NULL
+""".replace("{_EXCLUDED_SEINE}", _EXCLUDED_SEINE))

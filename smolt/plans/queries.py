@@ -64,6 +64,11 @@ def seine_effort(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT
     return run_for(spark, root, cfg).seine
 
 
+def seine_outliers(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Valid seine hauls rejected by the seine rules, with the first rule each failed."""
+    return E.seine_outliers(run_for(spark, root, cfg).valid)
+
+
 def volume_outliers(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     return E.volume_outliers(run_for(spark, root, cfg).valid)
 

@@ -76,6 +76,7 @@ CASES = {
     "gate_closure_percent": (q.gate_closure_percent, D.GATE_CLOSURE_PERCENT_SQL),
     "index_conservation_check": (q.index_conservation_check, D.INDEX_CONSERVATION_CHECK_SQL),
     "sample_quarantine": (q.sample_quarantine, D.SAMPLE_QUARANTINE_SQL),
+    "seine_outliers": (q.seine_outliers, D.SEINE_OUTLIERS_SQL),
 }
 
 # The odd tables exercise the row-level rules; the averaging queries are covered on the small tables.
@@ -85,7 +86,7 @@ ODD_CASES = (
     "volume_outliers", "catch_table_totals", "chinook_trawl_origin_counts", "steelhead_trawl_origin_counts",
     "index_origin_counts", "chinook_trawl_sample_cpue", "chinook_seine_monthly_means", "annual_index",
     "steelhead_chipps_lengths", "reconcile_totals", "code_value_counts", "duplicate_tag_audit",
-    "conservation_check", "index_conservation_check", "sample_quarantine", "gate_status_counts", "gate_closure_percent", "orphan_catch_rows",
+    "conservation_check", "index_conservation_check", "sample_quarantine", "seine_outliers", "gate_status_counts", "gate_closure_percent", "orphan_catch_rows",
 )
 
 
