@@ -7,11 +7,15 @@ each distinct word of a batch and the rest is NumPy arithmetic on word numbers.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 #: Bytes of text that one step works on; bounds the memory of a task whatever the sizes of the batches it is handed.
 STEP_BYTES = 16 << 20
@@ -37,6 +41,27 @@ def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -
         start = stop
 
 
+def per_text(
+    schema: str, work: Callable[[pa.Array], list], step_bytes: int = STEP_BYTES
+) -> Callable[[Column | str], Column]:
+    """A column function from texts to a struct of the given fields, one struct for each text.
+
+    `work` gets an array of texts, nulls as empty texts, about `step_bytes` at a time, and returns a column for each field.
+    """
+    kind = to_arrow_type(StructType.fromDDL(schema))
+
+    @F.arrow_udf(schema)
+    def call(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text_array(texts)], ["text"])
+        done = [
+            pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(work(step.column(0)), kind)], fields=list(kind))
+            for step in in_steps(batch, "text", step_bytes)
+        ]
+        return pa.concat_arrays([pa.array([], kind), *done])
+
+    return call
+
+
 def numbered(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Lists of strings as (number of each item, end of each list, distinct strings); empty strings are left out."""
     items = pc.list_flatten(lists)
