@@ -12,11 +12,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from smolt.sources.sinks import shared_root
+
 #: Bytes of text that one step works on; bounds the memory of a task whatever the sizes of the batches it is handed.
 STEP_BYTES = 16 << 20
 
@@ -29,7 +31,10 @@ def text_array(column: pa.Array) -> pa.Array:
 
 
 def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batch with about `step_bytes` of text each; a longer text gets a slice of its own."""
+    """Parts of the batch with about `step_bytes` of text each; a longer text gets a part of its own.
+
+    Parts are copies: pyarrow 23 lower-cases the wrong bytes of strings that don't start at the head of their buffer.
+    """
     if not batch.num_rows:
         return
     ends = np.cumsum(pc.binary_length(text_array(batch.column(column))).to_numpy(zero_copy_only=False))
@@ -37,7 +42,7 @@ def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + step_bytes, side="right")))
-        yield batch.slice(start, stop - start)
+        yield batch.take(pa.array(np.arange(start, stop)))
         start = stop
 
 
@@ -86,3 +91,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def documents(spark, sf_dir: str):
     """The documents table of a data folder."""
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The table written to the session's checkpoint folder, so that a lost executor costs no earlier work.
+
+    Where neither `spark.checkpoint.dir` nor the context names a folder, one below the warehouse is used.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or shared_root(df.sparkSession) + "/checkpoints")
+    return df.checkpoint()
