@@ -240,6 +240,17 @@ def classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """`docs` with one row of each class of near copies; all rows without words stay, but for exact repeats.
+
+    Which row stays depends on the rows alone, not on their order. All columns are kept.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = found.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classes of near copies among all documents."""
     return classes(documents(spark, sf_dir)).drop("text_key")

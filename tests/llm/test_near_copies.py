@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from smolt.llm import near_copies
 
@@ -76,3 +77,12 @@ def test_large_groups_are_verified_alike():
 
 def test_no_rows(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []
+
+
+def test_one_of_each_class_stays(spark):
+    rows = made_up(np.random.default_rng(9), 25)
+    rows += [(900, None), (901, ""), (3, rows[2][1]), (3, "another text under the same number here"), (None, "no number")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, text_key string")
+    kept = near_copies.one_of_each(docs).collect()
+    groups = {r.class_id for r in near_copies.classes(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text")).collect()}
+    assert len(kept) == len(groups) and {tuple(r) for r in kept} <= {(*row, "x") for row in rows}
