@@ -29,8 +29,8 @@ SIMILARITY = (4, 5)  # at least 4/5
 TRIES = 20
 LONGEST_PREFIX = 8
 RECALL = 0.999
-#: Texts of a component that are verified against each other in one task.
-BLOCK = 2000
+#: Components are split into blocks of this many texts, or more once there are `PARTS` blocks, but never over the last.
+BLOCK, PARTS, LARGEST_BLOCK = 128, 32, 2000
 #: Signature values compared before runs are; unlike pairs are left out if fewer than these agree.
 COMPARED, LEAST_EQUAL = 64, 34
 
@@ -204,7 +204,8 @@ def classes(docs: DataFrame) -> DataFrame:
     shared = filed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
     near = components(filed.join(shared, "group").select("node", "group"))
 
-    parts = near.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    parts = near.groupBy("label").agg(F.count("*").alias("n")).select("label", F.expr(
+        f"greatest(least(ceil(n / {BLOCK}), {PARTS}), ceil(n / {LARGEST_BLOCK}))").alias("parts"))
     placed = near.join(parts, "label").join(texts.select("node", "copies"), "node")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     runs = rows.where("text_key is not null").select(F.col("text_key").alias("node"), "runs", "size")

@@ -21,9 +21,11 @@ DIRECTIONS = 8  # even, for the closed form of the chi-square distribution
 #: Chance that a true neighbour is projected nearer than the search went.
 CERTAINTY = 0.98
 LEAF = 128
-#: Rows of a block of the index, and queries that search it together; both bound the memory of a task.
-BLOCK_ROWS = 16384
+#: Most rows of a block of the index, and most queries that search it together; both bound the memory of a task.
+BLOCK_ROWS = 65536
 BLOCK_QUERIES = 8192
+#: Fewest rows that are worth a block of their own where there are cores to spare.
+LEAST_ROWS = 1024
 
 RESULT = "query_id long, vec_id long, score double"
 
@@ -126,7 +128,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     )
     clean = lambda df: df.selectExpr("bigint(vec_id) vec_id", "cast(embedding as array<double>) embedding").where(sound).distinct()
     vectors, queries = clean(vectors), clean(queries)
-    n_blocks, n_parts = max(1, -(-vectors.count() // BLOCK_ROWS)), max(1, -(-queries.count() // BLOCK_QUERIES))
+    n, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, -(-n // BLOCK_ROWS), min(n // LEAST_ROWS, cores))
+    n_parts = max(1, -(-queries.count() // BLOCK_QUERIES))
     spread = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n))
     every = lambda n: F.explode(F.expr(f"sequence(0L, {n - 1}L)"))
     rows = vectors.select("*", F.lit(False).alias("asks"), spread(n_blocks).alias("block")).select("*", every(n_parts).alias("part"))

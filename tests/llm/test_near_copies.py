@@ -55,7 +55,7 @@ def test_documents(spark, small):
     assert found(docs) == brute([tuple(r) for r in docs.collect()])
 
 
-@pytest.mark.parametrize("block", [2000, 3])
+@pytest.mark.parametrize("block", [128, 3])
 def test_made_up_groups(spark, monkeypatch, block):
     """Also with components split over many pairs of blocks."""
     monkeypatch.setattr(near_copies, "BLOCK", block)
