@@ -32,6 +32,8 @@ SENTENCE_PENALTY = 2
 INNER_PENALTY = 12
 #: A stretch without a sentence end that is longer than this gets cut positions of its own, this many tokens apart.
 INNER_STEP = 32
+#: Bytes of text whose distinct runs are tokenized together; more text has fewer of them for its size.
+STEP_BYTES = 16 << 20
 #: Bytes of text laid end to end before the open window is closed.
 RUN_BYTES = 4 << 20
 
@@ -176,7 +178,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_id = _encoder(tokenizer), TaskContext.get().partitionId() << 33
         for batch in batches:
-            for step in in_steps(batch, "text"):
+            for step in in_steps(batch, "text", STEP_BYTES):
                 codes, ends, distinct = numbered(encoder._runs(text_array(step.column("text"))))
                 runs = distinct.to_pylist()
                 ids, id_ends = encoder.encode_runs(runs)
