@@ -60,13 +60,13 @@ def nan_to_null(c: Column | str) -> Column:
 def hour_of_day(c: Column | str) -> Column:
     """Hour of an H:MM:SS (or HH:MM:SS) time text; null for any other shape."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$"), F.split(c, ":").getItem(0).cast("int"))
+    return F.when(c.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"), F.split(c, ":").getItem(0).cast("int"))
 
 
 def parse_mdy(c: Column | str) -> Column:
     """Date from month/day/year text (one or two digit month and day, four digit year); null if invalid."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "M/d/yyyy"))
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(c, "M/d/yyyy"))
 
 
 def field_year(d: Column | str) -> Column:

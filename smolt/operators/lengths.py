@@ -30,8 +30,8 @@ def _site_years(trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
 def checked_weight(c: str = "SumOfCatchCount"):
     """The row's fish count; a negative count stops the job.
 
-    A missing count (a bulk count recorded without a number) expands to no fish:
-    the length table lists only fish that were counted.
+    A missing count (a bulk count recorded without a number) expands to no fish;
+    ``uncounted_steelhead`` has those rows.
     """
     w = F.col(c)
     return F.when(w < 0, F.raise_error(F.lit("fish count must not be negative"))).otherwise(
@@ -58,15 +58,26 @@ def chinook_length_weights(length_freq: DataFrame, trawl: DataFrame, cfg: C.Surv
     )
 
 
-def steelhead_length_weights(length_freq: DataFrame, trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
-    rows = (
+def measured_steelhead(length_freq: DataFrame, trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
+    """Measured steelhead rows of the length site and years."""
+    return (
         length_freq.filter(F.col("OrganismCode") == C.STEELHEAD)
         .join(_site_years(trawl, cfg), "SampleID")
         .filter((F.col("ForkLength") > 0) & (F.col("ForkLength") < cfg.max_steelhead_length))
     )
+
+
+def steelhead_length_weights(length_freq: DataFrame, trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
+    """Measured steelhead rows with their fish count as ``_w``."""
+    rows = measured_steelhead(length_freq, trawl, cfg)
     return rows.select("SampleID", "FieldYear", "MarkCode", "ForkLength", "StageCode", checked_weight().alias("_w"))
 
 
+def uncounted_steelhead(length_freq: DataFrame, trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
+    """Measured steelhead rows without a fish count: an unknown number of fish that the length table lacks."""
+    return measured_steelhead(length_freq, trawl, cfg).filter(F.col("SumOfCatchCount").isNull())
+
+
 def expand_with_counts(weights: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per fish, with N = fish per (FieldYear, MarkCode).
 

@@ -135,7 +135,8 @@ def sparse_means(
     """
     cats = list(cats)
     level_counts = _level_counts(effort, levels)
-    cells = counts.filter(F.col("Count").isNull() | (F.col("Count") != 0)).select(
+    # A missing count stands for 0 in the grid, so those cells go with the zeros.
+    cells = counts.filter(F.col("Count") != 0).select(
         "SampleID", *cats, "Count"
     )
     keyed = cells.join(effort.select("SampleID", "Volume", *levels[0]), "SampleID")

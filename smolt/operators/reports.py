@@ -7,7 +7,9 @@ series select areas and species panels and scale CPUE to fish per 10,000 m3.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smolt import config as C
@@ -53,6 +55,7 @@ def combine_reports(
 
 def monthly_series(combined_monthly: DataFrame, cfg: C.SurveyConfig, areas=C.MONTHLY_AREAS) -> DataFrame:
     """Monthly CPUE per 10,000 m3 per area, species panel, location and origin label."""
+    require_areas(areas, C.MONTHLY_AREAS)
     excluded = F.lit(False)
     for area, panels in C.AREA_EXCLUDED_PANELS.items():
         excluded = excluded | ((F.col("Area") == area) & F.col("Species").isin(list(panels)))
@@ -66,6 +69,7 @@ def monthly_series(combined_monthly: DataFrame, cfg: C.SurveyConfig, areas=C.MON
 
 def annual_series(combined_annual: DataFrame, cfg: C.SurveyConfig, areas=C.ANNUAL_AREAS) -> DataFrame:
     """Annual CPUE per 10,000 m3 per area, species panel, location and origin label."""
+    require_areas(areas, C.MONTHLY_AREAS)
     return combined_annual.filter(in_set("Area", areas) & in_set("Species", C.SPECIES_PANELS)).select(
         "Area", "Species", "Location", "Label", "OriginLabel", "FieldYear",
         (F.col("AvgCPUE") * F.lit(cfg.rate_volume)).alias("CPUE10k"),
@@ -85,3 +89,44 @@ def gate_closure_percent(status_counts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("Status") == "closed", F.col("rows"))), F.lit(0)).cast("long").alias("closed"),
     )
     return by_month.withColumn("Percent", ieee_divide(F.col("closed") * 100, F.col("open") + F.col("closed")))
+
+
+def display_order(series: dict[str, DataFrame]) -> DataFrame:
+    """All points of the figure series, each series numbered in the order its figure shows them.
+
+    A series has a few sites, labels and periods, so each is ordered in one task.
+    """
+    place = lambda column, values: F.array_position(F.array(*map(F.lit, values)), F.col(column))
+    parts = []
+    for name, df in series.items():
+        period = "FieldYear" if "FieldYear" in df.columns else "MONTH"
+        rates = "CPUE10k" in df.columns
+        text = lambda column: (F.col(column) if rates else F.lit(None)).cast("string").alias(column)
+        parts.append(df.select(
+            F.lit(name).alias("series"), text("Species"), text("Location"), text("OriginLabel"),
+            F.col(period).cast("string").alias("Period"), F.col("CPUE10k" if rates else "Percent").cast("double").alias("Value"),
+        ))
+    stacked = reduce(DataFrame.unionByName, parts)
+    order = Window.partitionBy("series").orderBy(
+        place("Species", C.SPECIES_PANELS), place("Location", [location for location, *_ in C.LOCATIONS]),
+        place("OriginLabel", dict.fromkeys(C.ORIGIN_LABELS.values())), place("Period", C.FIELD_YEAR_MONTHS), "Period", "Value",
+    )
+    position = F.row_number().over(order).cast("long").alias("Position")
+    return stacked.select("series", position, "Species", "Location", "OriginLabel", "Period", "Value")
+
+
+def require_areas(areas, known) -> None:
+    """Fails on an area that has no figure, which would otherwise give no rows."""
+    unknown = set(areas) - set(known)
+    if unknown:
+        raise ValueError(f"unknown areas: {', '.join(sorted(unknown))}")
+
+
+def series_of(monthly: DataFrame, annual: DataFrame, gate_log: DataFrame, cfg: C.SurveyConfig) -> dict[str, DataFrame]:
+    """The seven figure series from the combined monthly and annual reports."""
+    m = monthly_series(monthly, cfg)
+    a = annual_series(annual, cfg)
+    out = {f"monthly_{area}": m.filter(F.col("Area") == area) for area in C.MONTHLY_AREAS}
+    out.update({f"annual_{area}": a.filter(F.col("Area") == area) for area in C.ANNUAL_AREAS})
+    out["gate_closure"] = gate_closure_percent(gate_status_counts(gate_log))
+    return out

@@ -26,8 +26,8 @@ from smolt.operators import quality as Q
 from smolt.operators import rates as R
 from smolt.operators import releases as RL
 from smolt.plans.survey import CHN_TRAWL_CATS, RBT_CATS, SurveyRun
-from smolt.sources.sinks import shared_root
-from smolt.sources.tables import load_survey, stored_schema
+from smolt.sources.sinks import job_folder
+from smolt.sources.tables import input_state, load_survey, stored_schema
 
 FIRST_REPORT_YEAR = 2000
 
@@ -149,18 +149,19 @@ def report_backfill_job(
 ) -> DataFrame:
     """Writes the report tables for every report year, one partition folder per year and table.
 
-    Years recorded as complete by an earlier run are skipped; a year whose origin
+    Years that an earlier run over the same input files recorded as complete are skipped; a year whose origin
     counts fail the conservation check is not written. Returns (report_year,
     table_name, rows) for every year and table, 0 for empty tables.
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    base = out_root or f"{shared_root(spark)}/smolt/{root.rstrip('/').rsplit('/', 1)[-1]}"
+    base = out_root or job_folder(spark, root)
+    inputs = input_state(spark, root)
     folder = base.rstrip("/") + "/report_backfill"
     done_path = f"{folder}/_completed_years"
     all_years = list(range(first_year, cfg.report_year + 1))
     done = set()
     if _exists(spark, done_path):
-        done = {r[0] for r in spark.read.parquet(done_path).select("report_year").distinct().collect()}
+        done = {r[0] for r in spark.read.parquet(done_path).where(F.col("inputs") == inputs).select("report_year").distinct().collect()}
     todo = [y for y in all_years if y not in done]
     run = SurveyRun(load_survey(spark, root), cfg)
     halted: list[int] = []
@@ -185,7 +186,7 @@ def report_backfill_job(
                     .partitionBy("report_year")
                     .csv(f"{folder}/{name}")
                 )
-            spark.createDataFrame([(y,) for y in todo], "report_year int").write.mode("append").parquet(done_path)
+            spark.createDataFrame([(y, inputs) for y in todo], "report_year int, inputs string").write.mode("append").parquet(done_path)
     finally:
         run.release()
     if halted:

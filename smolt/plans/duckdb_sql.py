@@ -652,6 +652,7 @@ CHINOOK_SEINE_ORIGIN_COUNTS_SQL = _q("SELECT * FROM chinook_seine_origin_counts"
 STEELHEAD_TRAWL_ORIGIN_COUNTS_SQL = _q("SELECT * FROM steelhead_trawl_origin_counts")
 STEELHEAD_SEINE_ORIGIN_COUNTS_SQL = _q("SELECT * FROM steelhead_seine_origin_counts")
 INDEX_ORIGIN_COUNTS_SQL = _q("SELECT * FROM index_origin_counts")
+INDEX_ORIGIN_COUNTS_STEELHEAD_SQL = _q("SELECT * FROM index_rbt_counts")
 CHINOOK_TRAWL_SAMPLE_CPUE_SQL = _q("""
 SELECT SampleID, FieldYear, MONTH, DAY, description, StationCode, MethodCode, Volume, 'CHN' AS OrganismCode,
        CustomRaceGroup, Origin, Count, CPUE FROM chn_trawl_cpue

@@ -20,9 +20,9 @@ from smolt.operators import quality as Q
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
 from smolt.plans.backfill import report_backfill_job
-from smolt.plans.survey import SurveyRun, shared_run
-from smolt.sources.sinks import shared_root, write_csv_table, write_parquet_table
-from smolt.sources.tables import load_survey, read_csv, read_table, stored_schema
+from smolt.plans.survey import SurveyRun
+from smolt.sources.sinks import job_folder, write_csv_table, write_parquet_table
+from smolt.sources.tables import input_state, load_survey, read_csv, read_table, stored_schema
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ ANNUAL_TABLES = (
 
 
 def default_out_root(spark: SparkSession, root: str) -> str:
-    """Output folder of a job over the tables in ``root``: under the shared folder, named after ``root``."""
-    return f"{shared_root(spark)}/smolt/{root.rstrip('/').rsplit('/', 1)[-1]}"
+    """Output folder of a job over the tables in ``root``, below the shared folder."""
+    return job_folder(spark, root)
 
 
 def _out(spark: SparkSession, out_root: str | None, name: str, root: str = "") -> str:
@@ -57,9 +57,23 @@ def year_folder(out_root: str, year: int) -> str:
     return f"{out_root.rstrip('/')}/report_{year}"
 
 
+def _made_from(spark: SparkSession, root: str, cfg: C.SurveyConfig) -> str:
+    """What a report depends on: the state of its input files, and the settings."""
+    return f"{input_state(spark, root)} {cfg!r}"
+
+
+def _mark(spark: SparkSession, folder: str, cfg: C.SurveyConfig, made_from: str) -> None:
+    """Notes beside a year's report what it was made from; written last, so a half-written report never has it."""
+    spark.createDataFrame([(made_from,)], "made_from string").write.mode("overwrite").parquet(f"{folder}/state_{cfg.report_year}")
+
+
+def _is_current(spark: SparkSession, folder: str, cfg: C.SurveyConfig, made_from: str) -> bool:
+    path = f"{folder}/state_{cfg.report_year}"
+    return _exists(spark, f"{path}/_SUCCESS") and [r[0] for r in spark.read.parquet(path).collect()] == [made_from]
+
+
 def write_report_tables(run: SurveyRun, folder: str) -> list[tuple[str, int]]:
-    """Checks conservation, then writes the ten report tables as headed CSV (nulls as NA)."""
-    Q.require_empty(run.conservation_check(), "origin counts do not add up to their totals")
+    """Writes the ten report tables as headed CSV (nulls as NA)."""
     spark = run.t.samples.sparkSession
     counts = []
     for name, df in run.report_tables().items():
@@ -73,10 +87,22 @@ def write_report_tables(run: SurveyRun, folder: str) -> list[tuple[str, int]]:
 def report_tables_job(
     spark: SparkSession, root: str, out_root: str | None = None, cfg: C.SurveyConfig = C.DEFAULT
 ) -> DataFrame:
-    """Raw survey tables to the ten report tables of ``cfg.report_year``; returns (table_name, rows)."""
+    """Raw survey tables to the ten report tables of ``cfg.report_year``; returns (table_name, rows).
+
+    Measured steelhead rows without a fish count, which the length table can't hold, are written beside the report.
+    """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    run = shared_run(spark, root, cfg)
-    counts = write_report_tables(run, year_folder(_out(spark, out_root, "report_tables", root), cfg.report_year))
+    folder = _out(spark, out_root, "report_tables", root)
+    made_from = _made_from(spark, root, cfg)
+    run = SurveyRun(load_survey(spark, root), cfg)
+    try:
+        Q.require_empty(run.conservation_check(), "origin counts do not add up to their totals")
+        _mark(spark, folder, cfg, "in writing")
+        write_parquet_table(run.uncounted_steelhead(), f"{folder}/uncounted_steelhead_{cfg.report_year}")
+        counts = write_report_tables(run, year_folder(folder, cfg.report_year))
+        _mark(spark, folder, cfg, made_from)
+    finally:
+        run.release()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -89,15 +115,17 @@ def annual_index_job(
     beside the index) without stopping the job.
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    run = shared_run(spark, root, cfg)
+    run = SurveyRun(load_survey(spark, root), cfg)
     folder = _out(spark, out_root, "annual_index", root)
-    misses = run.index_conservation_check()
-    write_parquet_table(misses, f"{folder}/Annual_Index{cfg.report_year}_conservation")
-    n_miss = spark.read.parquet(f"{folder}/Annual_Index{cfg.report_year}_conservation").count()
-    if n_miss:
-        log.warning("%d index origin groups do not add up to their totals", n_miss)
     path = f"{folder}/Annual_Index{cfg.report_year}"
-    write_csv_table(run.annual_index(), path, single_file=True)
+    try:
+        write_parquet_table(run.index_conservation_check(), f"{path}_conservation")
+        n_miss = spark.read.parquet(f"{path}_conservation").count()
+        if n_miss:
+            log.warning("%d index origin groups do not add up to their totals", n_miss)
+        write_csv_table(run.annual_index(), path, single_file=True)
+    finally:
+        run.release()
     return read_csv(spark, path, schemas.ANNUAL_INDEX, null_value="NA")
 
 
@@ -113,12 +141,7 @@ def figure_series(tables: dict[str, DataFrame], gate_log: DataFrame, cfg: C.Surv
     """The seven figure series from the report tables and the gate log."""
     monthly = P.combine_reports(*(tables[n] for n in MONTHLY_TABLES), with_month=True)
     annual = P.combine_reports(*(tables[n] for n in ANNUAL_TABLES), with_month=False)
-    m = P.monthly_series(monthly, cfg)
-    a = P.annual_series(annual, cfg)
-    out = {f"monthly_{area}": m.filter(F.col("Area") == area) for area in C.MONTHLY_AREAS}
-    out.update({f"annual_{area}": a.filter(F.col("Area") == area) for area in C.ANNUAL_AREAS})
-    out["gate_closure"] = P.gate_closure_percent(P.gate_status_counts(gate_log))
-    return out
+    return P.series_of(monthly, annual, gate_log, cfg)
 
 
 def figure_series_job(
@@ -126,11 +149,12 @@ def figure_series_job(
 ) -> DataFrame:
     """Report tables and gate log to seven figure data series; returns (series, rows).
 
-    Uses the report tables already written for the year, producing them first if absent.
+    Uses the report tables written for the year, producing them first if they are absent, incomplete, or made from
+    other input files or settings.
     """
     tables_root = _out(spark, out_root, "report_tables", root)
     folder = year_folder(tables_root, cfg.report_year)
-    if not _exists(spark, f"{folder}/{MONTHLY_TABLES[0]}/_SUCCESS"):
+    if not _is_current(spark, tables_root, cfg, _made_from(spark, root, cfg)):
         report_tables_job(spark, root, out_root, cfg)
     tables = read_report_tables(spark, folder)
     monthly = {n: tables[n] for n in MONTHLY_TABLES}

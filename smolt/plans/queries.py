@@ -155,6 +155,11 @@ def index_origin_counts(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.
     return run_for(spark, root, cfg).index_counts
 
 
+def index_origin_counts_steelhead(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Marked and wild steelhead per trawl sample under the index profile."""
+    return run_for(spark, root, cfg).index_rbt_counts
+
+
 def conservation_check(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     return run_for(spark, root, cfg).conservation_check()
 
@@ -272,6 +277,17 @@ def gate_closure_percent(spark: SparkSession, root: str) -> DataFrame:
     return P.gate_closure_percent(P.gate_status_counts(run_for(spark, root).t.gate_log))
 
 
+def figure_display_order(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Every point of the report's figures, numbered in the order in which the figures show it."""
+    r = run_for(spark, root, cfg)
+    return P.display_order(P.series_of(r.combined_monthly(), r.combined_annual(), r.t.gate_log, cfg))
+
+
+def uncounted_steelhead(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Measured steelhead rows that the length table lacks because their fish count is missing."""
+    return run_for(spark, root, cfg).uncounted_steelhead()
+
+
 # ---- checks --------------------------------------------------------------------------------
 def reconcile_totals(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     r = run_for(spark, root, cfg)

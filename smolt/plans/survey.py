@@ -24,7 +24,7 @@ from smolt.operators import quality as Q
 from smolt.operators import rates as R
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
-from smolt.sources.tables import SurveyTables, load_survey
+from smolt.sources.tables import SurveyTables, input_state, load_survey
 
 CHN_TRAWL_CATS = ("CustomRaceGroup", "Origin")
 RBT_CATS = ("Origin",)
@@ -34,33 +34,20 @@ class SurveyRun:
     """Lazily built tables of one run over ``tables`` with settings ``cfg``.
 
     Intermediate tables read by several products (effort, cleaned catch, origin
-    counts) are kept the first time they are built, so each is computed once:
-
-    * ``share="persist"`` (whole jobs) caches them in memory, spilling to disk;
-      ``release()`` drops them when the job is done. A lost executor's blocks are
-      recomputed from lineage.
-    * ``share="checkpoint"`` (single queries) writes them eagerly to the session's
-      checkpoint folder, cutting the lineage: the returned plan stays small and no
-      cached data outlives the query. Without a checkpoint folder it falls back to
-      plain plans.
-    * ``share=False`` keeps plain plans; identical parts of one plan still share
-      exchanges.
+    counts) are kept, so each is computed once:
+    they are cached in memory, spilling to disk, when first computed. ``release()``
+    drops them; a lost executor's blocks are recomputed from lineage. Building a
+    product starts no job. ``share=False`` keeps plain plans.
     """
 
-    def __init__(self, tables: SurveyTables, cfg: C.SurveyConfig = C.DEFAULT, share: bool | str = "persist"):
+    def __init__(self, tables: SurveyTables, cfg: C.SurveyConfig = C.DEFAULT, share: bool = True):
         self.t = tables
         self.cfg = cfg
-        self.share = "persist" if share is True else share
+        self.share = share
         self._kept: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame, durable: bool = False) -> DataFrame:
-        """Keeps ``df`` for reuse; ``durable`` tables (those built from a full catch scan) are
-        written to the session's checkpoint folder when one is set, so a lost executor costs
-        a re-read of that table, not a rescan of the catch."""
-        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
-        if has_folder and (durable or self.share == "checkpoint"):
-            return df.checkpoint(eager=True)
-        if self.share == "persist":
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.share:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._kept.append(df)
         return df
@@ -99,9 +86,7 @@ class SurveyRun:
     def clean_partials(self) -> DataFrame:
         """Partial sums of the cleaned catch per sample, code combination and fork length."""
         return self._keep(
-            K.cleaned_partials(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover, K.LENGTH_KEYS),
-            durable=True,
-        )
+            K.cleaned_partials(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover, K.LENGTH_KEYS))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -117,7 +102,7 @@ class SurveyRun:
 
     @cached_property
     def clean_index(self) -> DataFrame:
-        return self._keep(K.clean_catch_index(self.tag_read_catch), durable=True)
+        return self._keep(K.clean_catch_index(self.tag_read_catch))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -304,6 +289,9 @@ class SurveyRun:
     def steelhead_lengths(self) -> DataFrame:
         return L.expand_with_counts(self.steelhead_length_weights, L.STEELHEAD_LENGTH_COLUMNS)
 
+    def uncounted_steelhead(self) -> DataFrame:
+        return L.uncounted_steelhead(self.length_freq, self.trawl, self.cfg)
+
     # ---- combined tables and figures ---------------------------------------------
     def combined_monthly(self) -> DataFrame:
         y = self.cfg.report_year
@@ -376,13 +364,13 @@ def shared_run(spark, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> SurveyRun:
     catch and origin counts are computed and cached once for all of it. Asking for
     other tables or settings releases the previous run's cached tables, so a
     session holds at most one run's intermediates; a DataFrame returned earlier
-    stays valid and recomputes what it needs. Call ``release_runs()`` after the
-    input tables change.
+    stays valid and recomputes what it needs. A run is given up as soon as an input
+    file has changed.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), cfg)
+    key = (spark.sparkContext.applicationId, input_state(spark, root), cfg)
     if key not in _current:
         release_runs()
-        _current[key] = SurveyRun(load_survey(spark, root), cfg, share="persist")
+        _current[key] = SurveyRun(load_survey(spark, root), cfg, share=True)
     return _current[key]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +23,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, root: str) -> str:
+    """Folder for a job's outputs and state over the tables in ``root``, below the shared folder.
+
+    It is named after the whole path, so folders that share a last name share nothing.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha256(fs.makeQualified(folder).toString().encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/smolt/{folder.getName()}-{digest}"
+
+
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed CSV, nulls written as ``NA``, replacing whatever was at ``path``.
 

@@ -7,6 +7,7 @@ folders (the default), headed CSV exports or a JDBC database.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,27 @@ def read_jdbc(
     return reader.load()
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """A digest of the folder's full path and of the names, sizes and times of the input tables' files.
+
+    It changes whenever an input changes, so results kept under it are never taken for those of other data.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    seen = [fs.makeQualified(folder).toString()]
+    for name in sorted(schemas.INPUTS):
+        path = jvm.org.apache.hadoop.fs.Path(_path(root, name, "parquet"))
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            own = []
+            while files.hasNext():
+                file = files.next()
+                own.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+            seen += sorted(own)
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+
+
 def stored_schema(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> T.StructType:
     """Schema as stored in the files (Parquet footers), without reading any rows."""
     if fmt != "parquet":

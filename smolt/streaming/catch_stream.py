@@ -25,19 +25,22 @@ from smolt.operators import catch as K
 from smolt.operators import effort as E
 from smolt.operators import origin as O
 from smolt.operators import rates as R
-from smolt.sources.sinks import shared_root
+from smolt.sources.sinks import job_folder
 from smolt.sources.tables import read_table
 
 KEYS = list(K.CATCH_KEYS)
 
 
-def catch_stream(spark: SparkSession, folder: str, file_name: str = "fish_catch.parquet",
+def catch_stream(spark: SparkSession, folder: str, file_name: str = "fish_catch.parque[t]",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Catch files landing in ``folder`` (those named ``file_name``) as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.CATCH).option("pathGlobFilter", file_name)
+    """Catch files in ``folder`` as a stream with the declared schema.
+
+    ``file_name`` is a pattern; what it matches may be files or folders of part files.
+    """
+    reader = spark.readStream.schema(schemas.CATCH)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_name}")
 
 
 def _partial_sums(rows: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def run_catch_stream(
 
 
 def _state_dir(spark: SparkSession, root: str, out_root: str | None, name: str) -> str:
-    base = out_root or f"{shared_root(spark)}/smolt/{root.rstrip('/').rsplit('/', 1)[-1]}"
+    base = out_root or job_folder(spark, root)
     return f"{base.rstrip('/')}/{name}"
 
 

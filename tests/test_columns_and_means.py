@@ -48,8 +48,8 @@ def _random_effort_and_counts(spark, seed: int):
         month = rnd.choice(["Jan", "Feb"])
         effort.append((sid, volume, 2020, month, day, "site", station))
         for origin in ("Wild", "Marked_Count"):
-            n = rnd.choice([0, 0, 1, 3])
-            if n or rnd.random() < 0.3:
+            n = rnd.choice([0, 0, 1, 3, None])
+            if n != 0 or rnd.random() < 0.3:
                 counts.append((sid, origin, n))
     e = spark.createDataFrame(
         effort, "SampleID long, Volume double, FieldYear int, MONTH string, DAY int, description string, "

@@ -103,3 +103,50 @@ def test_backfill_years_match_single_year_reports(spark, small, scratch):
         single = _counts(jobs.report_tables_job(spark, small, out_root=f"{scratch}/single_{year}",
                                                 cfg=C.DEFAULT.for_year(year)))
         assert {name: n for (y, name), n in rows.items() if y == year} == {name[0]: n for name, n in single.items()}
+
+
+def test_catch_stream_reads_a_folder_of_part_files(spark, small, scratch):
+    """A table stored as many files streams in whole, as a single file does."""
+    folder = f"{scratch}/parts/tables"
+    os.makedirs(folder)
+    for path in glob.glob(f"{small}/*.parquet"):
+        if not path.endswith("fish_catch.parquet"):
+            os.symlink(path, f"{folder}/{os.path.basename(path)}")
+    spark.read.parquet(f"{small}/fish_catch.parquet").repartition(3).write.parquet(f"{folder}/fish_catch.parquet")
+    batch = q.clean_catch(spark, small)
+    for root, out in ((folder, f"{scratch}/parts/out"), (small, f"{scratch}/parts/single")):
+        streamed = S.ingest_catch_stream(spark, root, out_root=out)
+        assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_figures_follow_their_own_inputs(spark, small, scratch):
+    """Two folders with the same last name, then a change of the second one's catch."""
+    counts = []
+    for name in ("a", "b"):
+        folder = f"{scratch}/{name}/tables"
+        os.makedirs(folder)
+        for path in glob.glob(f"{small}/*.parquet"):
+            if name == "a" or not path.endswith("net_samples.parquet"):
+                os.symlink(path, f"{folder}/{os.path.basename(path)}")
+    early = spark.read.parquet(f"{small}/net_samples.parquet").filter("SampleDate < '2014-01-01'")
+    early.write.parquet(f"{scratch}/b/tables/net_samples.parquet")
+    for name in ("a", "b"):
+        counts.append({r.series: r.rows for r in jobs.figure_series_job(spark, f"{scratch}/{name}/tables").collect()})
+    assert counts[0]["monthly_Delta"] > 0 and counts[1]["monthly_Delta"] == 0
+    spark.read.parquet(f"{small}/net_samples.parquet").write.mode("overwrite").parquet(f"{scratch}/b/tables/net_samples.parquet")
+    again = {r.series: r.rows for r in jobs.figure_series_job(spark, f"{scratch}/b/tables").collect()}
+    assert again == counts[0]
+
+
+def test_figure_points_are_numbered_in_order(spark, small):
+    rows = q.figure_display_order(spark, small).orderBy("series", "Position").collect()
+    series = {}
+    for r in rows:
+        series.setdefault(r.series, []).append(r)
+    assert len(series) == 7
+    for own in series.values():
+        assert [r.Position for r in own] == list(range(1, len(own) + 1))
+    assert [r.Period for r in series["gate_closure"]] == list(C.FIELD_YEAR_MONTHS)
+    with pytest.raises(ValueError, match="unknown areas"):
+        from smolt.operators.reports import monthly_series
+        monthly_series(q.combined_monthly_report(spark, small), C.DEFAULT, areas=("Nowhere",))
