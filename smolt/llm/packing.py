@@ -82,7 +82,10 @@ class Encoder:
         order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
         together, alone = [plain[i] for i in order[: joins.sum()]], [plain[i] for i in order[joins.sum() :]]
         blocks = ["".join(together[i : i + 2000]) for i in range(0, len(together), 2000)] + alone
-        parts = [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch(blocks, add_special_tokens=False)]
+        parts = []
+        for i in range(0, len(blocks), 20):  # the library's results take far more memory than the ids
+            coded = self.tokenizer.encode_batch(blocks[i : i + 20], add_special_tokens=False)
+            parts += [np.array(x.ids, np.int32) for x in coded]
         ids = np.concatenate([np.zeros(0, np.int32), *parts])
         run_bytes = np.array([len(plain[i].encode()) for i in order], np.int64)
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(run_bytes), side="left") + 1

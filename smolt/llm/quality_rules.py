@@ -8,7 +8,7 @@ The order changes the time taken, never the documents kept.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smolt.llm.words import documents, in_steps, per_text, text_array, word_numbers
+from smolt.llm.words import documents, per_text, word_numbers
 
 #: Documents that the costs and rejections of the rules are measured on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -124,21 +124,14 @@ RULES = (
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
     """The rules by rejections per second on the first `rows` texts of `docs`, best first."""
+    texts = pa.array([row.text or "" for row in docs.select("text").take(rows)], pa.large_string())
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for step in in_steps(batch, "text"):
-                for number, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    rejected = int(np.sum(rule.broken(Texts(text_array(step.column("text"))))))
-                    yield pa.RecordBatch.from_pydict(
-                        {"rule": [number], "seconds": [time.perf_counter() - began], "rejected": [rejected]}
-                    )
-
-    sample = docs.select("text").limit(rows).mapInArrow(measure, "rule long, seconds double, rejected long")
-    found = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in
-             sample.groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()}
-    return tuple(sorted(rules, key=lambda rule: -found.get(rules.index(rule), 0)))
+    def rejections_per_second(rule: Rule) -> float:
+        began = time.perf_counter()
+        rejected = int(np.sum(rule.broken(Texts(texts))))
+        return rejected / max(time.perf_counter() - began, 1e-9)
+
+    return tuple(sorted(rules, key=rejections_per_second, reverse=True))
 
 
 def first_broken(texts: pa.Array, rules: tuple[Rule, ...]) -> np.ndarray:

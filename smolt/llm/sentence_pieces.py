@@ -138,7 +138,9 @@ class Codec:
         rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
         coded = pc.list_flatten(lists).dictionary_encode()
         codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
-        found = [x.ids for x in self.tokenizer.encode_batch(distinct, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for i in range(0, len(distinct), 20000):  # the library's results take far more memory than the ids
+            found += [x.ids for x in self.tokenizer.encode_batch(distinct[i : i + 20000], add_special_tokens=False)]
         differ = np.zeros(len(distinct), np.int64)
         # An empty run is a lone space, which the library would take for an empty text.
         expected = self.original.encode([run or "a" for run in distinct], num_threads=1)
