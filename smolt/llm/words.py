@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from smolt.sources.sinks import shared_root
 
 #: Bytes of text that one step works on; bounds the memory of a task whatever the sizes of the batches it is handed.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 def text_array(column: pa.Array) -> pa.Array:
@@ -43,6 +43,7 @@ def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + step_bytes, side="right")))
         yield batch.take(pa.array(np.arange(start, stop)))
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
