@@ -6,6 +6,7 @@ each distinct word of a batch and the rest is NumPy arithmetic on word numbers.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -30,6 +31,14 @@ def text_array(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system: Python workers live on after their tasks, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of the batch with about `step_bytes` of text each; a longer text gets a part of its own.
 
@@ -43,7 +52,7 @@ def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + step_bytes, side="right")))
         yield batch.take(pa.array(np.arange(start, stop)))
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
         start = stop
 
 
