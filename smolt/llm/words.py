@@ -52,7 +52,6 @@ def in_steps(batch: pa.RecordBatch, column: str, step_bytes: int = STEP_BYTES) -
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + step_bytes, side="right")))
         yield batch.take(pa.array(np.arange(start, stop)))
-        give_back_memory()
         start = stop
 
 
@@ -72,6 +71,7 @@ def per_text(
             pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(work(step.column(0)), kind)], fields=list(kind))
             for step in in_steps(batch, "text", step_bytes)
         ]
+        give_back_memory()
         return pa.concat_arrays([pa.array([], kind), *done])
 
     return call
