@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from smolt.llm.words import documents, in_steps, numbered, text_array, tokenizer_file
+from smolt.llm.words import documents, give_back_memory, in_steps, numbered, text_array, tokenizer_file
 
 WINDOW = 1024
 SEPARATOR = 0
@@ -34,8 +34,10 @@ INNER_PENALTY = 12
 INNER_STEP = 32
 #: Bytes of text whose distinct runs are tokenized together; more text has fewer of them for its size.
 STEP_BYTES = 16 << 20
+#: Distinct runs that are tokenized at a time.
+RUNS = 40_000
 #: Bytes of text laid end to end before the open window is closed.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -74,8 +76,8 @@ class Encoder:
         at[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(slow))
         return both.take(pa.array(at))
 
-    def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all runs, one after another, and where each run's ids end."""
+    def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all runs, one after another; for each run their number, and whether it ends a sentence or starts a line."""
         plain = [run[1:] if run[:1] == _BARE else run if run[:1] == "\n" else " " + run for run in runs]
         # Runs that start with white space and don't end with it can stand in one text without changing each other.
         joins = np.array([bool(run) and run[0].isspace() and not run[-1].isspace() for run in plain], bool)
@@ -95,7 +97,9 @@ class Encoder:
         sizes[order] = ends - starts
         back = np.empty(len(plain), np.int64)
         back[order] = starts
-        return ids[spread(back, sizes)], np.cumsum(sizes)
+        closes = [run[-1:] in ".!?" or run[-2:-1] in ".!?" and run[-1:] in "\"')" for run in runs]
+        breaks = [run[:1] == "\n" for run in runs]
+        return ids[spread(back, sizes)], sizes, np.array(closes, bool), np.array(breaks, bool)
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -161,6 +165,40 @@ def pack_run(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, w
     }
 
 
+def pack_step(step: pa.RecordBatch, encoder: Encoder, window: int) -> Iterator[dict]:
+    """Columns of pieces for each `RUN_BYTES` of text, with windows numbered from 0 in each.
+
+    Texts are split part by part, which keeps only numbers of them; runs are tokenized once for the whole step.
+    """
+    parts, distinct = [], []
+    for part in in_steps(step, "text", RUN_BYTES):
+        codes, ends, own = numbered(encoder._runs(text_array(part.column("text"))))
+        parts.append((part.column("doc_id").cast(pa.int64()), codes, ends))
+        distinct.append(own)
+    together = pa.concat_arrays(distinct).dictionary_encode()
+    numbers = np.split(together.indices.to_numpy(zero_copy_only=False), np.cumsum([len(x) for x in distinct])[:-1])
+    slices = (together.dictionary.slice(i, RUNS).to_pylist() for i in range(0, max(1, len(together.dictionary)), RUNS))
+    ids, sizes, closes, breaks = (np.concatenate(x) for x in zip(*map(encoder.encode_runs, slices)))
+    id_ends = np.cumsum(sizes)
+    del distinct, together
+    for (doc_ids, codes, doc_runs), number in zip(parts, numbers):
+        some, n = number[codes], len(doc_ids)
+        tokens = sizes[some]
+        # Room for the separator after the last run of each document.
+        run_ends = np.cumsum(tokens) + np.repeat(np.arange(n), np.diff(doc_runs, prepend=0))
+        text_ends = np.concatenate([[0], np.cumsum(tokens)])[doc_runs]
+        doc_ends = text_ends + np.arange(1, n + 1)
+        line = np.full(doc_ends[-1], SEPARATOR, np.int32)
+        inside = np.ones(len(line), bool)
+        inside[doc_ends - 1] = False
+        line[inside] = ids[spread(id_ends[some] - tokens, tokens)]
+        sentence = closes[some] | np.concatenate([breaks[some][1:], [False]])[: len(some)]
+        pieces = pack_run(line, doc_ends, run_ends[sentence], window)
+        doc, sequence = pieces.pop("doc"), pieces.pop("sequence")
+        columns = {name: pa.array(x, pa.int64()) for name, x in pieces.items()}
+        yield columns | {"doc_id": doc_ids.take(pa.array(doc)), "sequence_id": sequence}
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
@@ -179,40 +217,17 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = _encoder(tokenizer), TaskContext.get().partitionId() << 33
+        next_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             for step in in_steps(batch, "text", STEP_BYTES):
-                codes, ends, distinct = numbered(encoder._runs(text_array(step.column("text"))))
-                runs = distinct.to_pylist()
-                ids, id_ends = encoder.encode_runs(runs)
-                sizes = np.diff(id_ends, prepend=0)
-                closes = np.array([run[-1:] in ".!?" or run[-2:-1] in ".!?" and run[-1:] in "\"')" for run in runs], bool)
-                breaks = np.array([run[:1] == "\n" for run in runs], bool)
-                done = 0
-                for part in in_steps(step, "text", RUN_BYTES):
-                    n = part.num_rows
-                    first, stop = (ends[done - 1] if done else 0), ends[done + n - 1]
-                    some, doc_runs = codes[first:stop], ends[done : done + n] - first
-                    done += n
-                    tokens = sizes[some]
-                    # Room for the separator after the last run of each document.
-                    run_ends = np.cumsum(tokens) + np.repeat(np.arange(n), np.diff(doc_runs, prepend=0))
-                    text_ends = np.concatenate([[0], np.cumsum(tokens)])[doc_runs]
-                    doc_ends = text_ends + np.arange(1, n + 1)
-                    line = np.full(doc_ends[-1], SEPARATOR, np.int32)
-                    inside = np.ones(len(line), bool)
-                    inside[doc_ends - 1] = False
-                    line[inside] = ids[spread(id_ends[some] - tokens, tokens)]
-                    sentence = closes[some] | np.concatenate([breaks[some][1:], [False]])[: len(some)]
-                    pieces = pack_run(line, doc_ends, run_ends[sentence], window)
-                    doc, sequence = pieces.pop("doc"), pieces.pop("sequence")
-                    columns = {"doc_id": part.column("doc_id").cast(pa.int64()).take(pa.array(doc))}
-                    columns |= {name: pa.array(x, pa.int64()) for name, x in pieces.items()}
-                    columns["sequence_id"] = pa.array(sequence + next_id, pa.int64())
+                for pieces in pack_step(step, _encoder(tokenizer), window):
+                    sequence = pieces.pop("sequence_id")
+                    pieces["sequence_id"] = pa.array(sequence + next_id, pa.int64())
                     next_id += int(sequence[-1]) + 1
-                    order = [x.split()[0] for x in PIECES.split(", ")]
-                    yield pa.RecordBatch.from_arrays([columns[x] for x in order], order)
+                    yield pa.RecordBatch.from_arrays([pieces[x] for x in order], order)
+            give_back_memory()
 
+    order = [x.split()[0] for x in PIECES.split(", ")]
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
