@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smolt.llm.words import documents, in_steps, per_text, text_array
+from smolt.llm.words import documents, give_back_memory, in_steps, per_text, text_array
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Distinct letter runs whose vectors are held at a time.
 BLOCK = 4096
-STEP_BYTES = 4 << 20
 EDGE = 0  # stands for any stretch without letters
 
 
@@ -78,7 +77,7 @@ def learn(docs: DataFrame) -> dict[str, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for step in in_steps(batch, "text", STEP_BYTES):
+            for step in in_steps(batch, "text"):
                 langs = step.column("lang").to_pylist()
                 names = sorted(set(langs))
                 owner, number, parts = letter_runs(text_array(step.column("text")).to_pylist())
@@ -86,6 +85,7 @@ def learn(docs: DataFrame) -> dict[str, np.ndarray]:
                 if len(parts):
                     for name, vector in zip(names, bundle(lang[owner], number, parts, len(names)).astype(np.float64)):
                         sums[name] = sums.get(name, 0) + vector
+            give_back_memory()
         for name, vector in sums.items():
             places = pa.array(np.arange(DIMENSIONS), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array([name] * DIMENSIONS), places, pa.array(vector)], ["lang", "place", "x"])
@@ -119,7 +119,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
         best = np.where(np.bincount(owner, minlength=len(texts)) > 0, cosines.argmax(axis=1), len(names) - 1)
         return [names[best], np.where(best < len(names) - 1, cosines.max(axis=1).clip(0, 1), 0).astype(np.float64)]
 
-    found = docs.withColumn("_found", per_text("lang_pred string, score double", predict, STEP_BYTES)("text"))
+    found = docs.withColumn("_found", per_text("lang_pred string, score double", predict)("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smolt.llm.words import checkpointed, documents, in_steps, text_array, word_numbers
+from smolt.llm.words import checkpointed, documents, give_back_memory, in_steps, text_array, word_numbers
 
 RUN = 5
 SIMILARITY = (4, 5)  # at least 4/5
@@ -109,6 +109,7 @@ def signed(docs: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * TRIES, pa.int32()), pa.array(prefixes.ravel()))
                 columns = [step.column("doc_id"), pa.array(keys, mask=~full), pa.array(sizes), pa.array(raw, pa.binary()), lists]
                 yield pa.RecordBatch.from_arrays([x.cast(f.type) for x, f in zip(columns, kinds)], schema=kinds)
+            give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SIGNED)
 

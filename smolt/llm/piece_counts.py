@@ -20,6 +20,8 @@ from smolt.llm.words import documents, in_steps, text_array, tokenizer_file, wor
 
 #: Longer words are walked one by one, so that a step over many words never waits for one of them.
 LONG_WORD = 256
+#: Bytes of text whose distinct words are counted together; more text has fewer of them for its size.
+STEP_BYTES = 4 << 20
 
 
 class PieceCounter:
@@ -125,7 +127,7 @@ def count_pieces(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(ranks)
         for batch in batches:
-            for step in in_steps(batch, "text"):
+            for step in in_steps(batch, "text", STEP_BYTES):
                 codes, ends, distinct = word_numbers(text_array(step.column("text")))
                 pieces = counter.count([b" " + word for word in distinct.cast(pa.large_binary()).to_pylist()])
                 total = np.concatenate([[0], np.cumsum(pieces[codes])])[ends]

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from smolt.sources.sinks import shared_root
 
 #: Bytes of text that one step works on; bounds the memory of a task whatever the sizes of the batches it is handed.
-STEP_BYTES = 4 << 20
+#: Arrays over the letters of a step can take 80 times as much, and larger steps are slower.
+STEP_BYTES = 1 << 20
 
 
 def text_array(column: pa.Array) -> pa.Array:
