@@ -21,6 +21,7 @@ from smolt.functions import all_present_sum, in_set, lookup
 ROW_COLUMNS = (
     "SampleID", "OrganismCode", "MarkCode", "StageCode", "TagCode", "RaceByTag", "RaceByLength", "ForkLength", "Count",
 )
+CODE_COLUMNS = ("MarkCode", "TagCode", "RaceByTag", "RaceByLength")
 CATCH_KEYS = ("SampleID", "OrganismCode", "MarkCode", "StageCode", "TagCode", "RaceByTag", "RaceByLength")
 LENGTH_KEYS = CATCH_KEYS + ("ForkLength",)
 TAG_READ_COLUMNS = (
@@ -65,6 +66,24 @@ def splice_corrections(
     return kept.unionByName(replacements)
 
 
+def spliced_code_counts(catch: DataFrame, corrected: DataFrame, valid: DataFrame, cutover: dt.date) -> DataFrame:
+    """Rows of ``splice_corrections`` per combination of codes, as ``rows``; a combination can appear several times.
+
+    Catch rows are counted per sample before they meet the sample table, so a sample
+    with very many of them reaches the join as a few rows.
+    """
+    flags = sample_cutover_flags(valid, cutover)
+    n_rows = F.count(F.lit(1)).alias("rows")
+    kept = (
+        salmon(catch).groupBy("SampleID", *CODE_COLUMNS).agg(n_rows)
+        .join(flags, "SampleID")
+        .filter(~F.col("_pre") | in_set("MarkCode", C.UNMARKED_MARKS))
+    )
+    replacements = corrected.groupBy("SampleID", *CODE_COLUMNS).agg(n_rows).join(
+        flags.filter(F.col("_pre")), "SampleID", "left_semi")
+    return kept.select(*CODE_COLUMNS, "rows").unionByName(replacements.select(*CODE_COLUMNS, "rows"))
+
+
 def keep_accepted_fish() -> Column:
     """Accepted mark spellings (a missing mark drops) and no gear-trial tag (a missing tag stays)."""
     return in_set("MarkCode", C.ACCEPTED_MARKS) & ~in_set("TagCode", C.GEAR_TRIAL_TAGS)

@@ -23,7 +23,7 @@ WEEK_LEVELS = (
 
 
 def compare_averaging(seine: DataFrame, counts: DataFrame, domain: DataFrame) -> DataFrame:
-    """One row: points compared, slope, intercept and R^2 of current on older region-month means."""
+    """One row for each race group: points compared, slope, intercept and R^2 of current on older region-month means."""
     effort = seine.select(
         "SampleID", "Volume", "FieldYear", "MONTH", "RegionCode", "StationCode",
         (F.floor((F.col("DAY") - 1) / 7) + 1).cast("int").alias("WEEK"),
@@ -38,7 +38,7 @@ def compare_averaging(seine: DataFrame, counts: DataFrame, domain: DataFrame) ->
         ~F.isnan("current") & ~F.isnan("older")
         & (F.abs("current") != float("inf")) & (F.abs("older") != float("inf"))
     )
-    return pairs.agg(
+    return pairs.groupBy("CustomRaceGroup").agg(
         F.regr_count("current", "older").alias("points"),
         F.regr_slope("current", "older").alias("slope"),
         F.regr_intercept("current", "older").alias("intercept"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smolt import config as C
 from smolt.functions import in_set, strip_tag_suffix
-from smolt.operators.catch import ROW_COLUMNS, salmon, sample_cutover_flags
+from smolt.operators.catch import CODE_COLUMNS, ROW_COLUMNS, salmon, sample_cutover_flags
 from smolt.operators.joins import bounded_broadcast
 from smolt.operators.origin import MAX_BROADCAST_RELEASES
 
@@ -66,22 +66,24 @@ def reconcile_totals(
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows per (column, value), a missing value counted as one value."""
+    """Rows per (column, value), a missing value counted as one value; ``df`` has its numbers of rows as ``rows``."""
     stacked = df.select(
+        "rows",
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
         ).alias("_kv")
-    ).select("_kv.column_name", "_kv.value")
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    ).select("_kv.column_name", "_kv.value", "rows")
+    return stacked.groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
 
 
-def code_value_counts(spliced: DataFrame) -> DataFrame:
-    return value_counts(spliced, ("MarkCode", "TagCode", "RaceByTag", "RaceByLength"))
+def code_value_counts(code_counts: DataFrame) -> DataFrame:
+    return value_counts(code_counts, CODE_COLUMNS)
 
 
 def forbidden_value_check(df: DataFrame, column: str, value: str) -> DataFrame:
-    """One row: whether any row holds ``value`` in ``column``, and how many do."""
-    return df.agg(F.count(F.when(F.col(column) == value, 1)).alias("adult_rows")).select(
+    """One row: whether any row holds ``value`` in ``column``, and how many do; ``df`` has its numbers of rows as ``rows``."""
+    found = F.coalesce(F.sum(F.when(F.col(column) == value, F.col("rows"))), F.lit(0))
+    return df.agg(found.alias("adult_rows")).select(
         (F.col("adult_rows") > 0).alias("any_adult"), "adult_rows"
     )
 

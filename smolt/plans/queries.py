@@ -295,11 +295,11 @@ def reconcile_totals(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEF
 
 
 def code_value_counts(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
-    return Q.code_value_counts(run_for(spark, root, cfg).spliced)
+    return Q.code_value_counts(run_for(spark, root, cfg).spliced_code_counts)
 
 
 def adult_tag_race_check(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
-    return Q.forbidden_value_check(run_for(spark, root, cfg).spliced, "RaceByTag", C.ADULT)
+    return Q.forbidden_value_check(run_for(spark, root, cfg).spliced_code_counts, "RaceByTag", C.ADULT)
 
 
 def duplicate_tag_audit(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:

@@ -82,6 +82,10 @@ class SurveyRun:
     def spliced(self) -> DataFrame:
         return K.splice_corrections(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover)
 
+    @cached_property
+    def spliced_code_counts(self) -> DataFrame:
+        return K.spliced_code_counts(self.t.catch, self.t.corrected_tags, self.valid, self.cfg.cutover)
+
     @cached_property
     def clean_partials(self) -> DataFrame:
         """Partial sums of the cleaned catch per sample, code combination and fork length."""

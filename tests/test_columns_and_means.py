@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smolt.functions import field_year, hour_of_day, ieee_divide, in_set, parse_mdy
 from smolt.operators import lengths as L
 from smolt.operators import rates as R
+from smolt.operators.compare import compare_averaging
 
 
 def test_in_set_is_never_null(spark):
@@ -113,3 +114,19 @@ def test_length_quantiles_against_brute_force(spark):
         below = sum(1 for x in fish if x < v)
         at_or_below = sum(1 for x in fish if x <= v)
         assert below <= (p + 0.01) * n and at_or_below >= (p - 0.01) * n
+
+
+def test_averagings_are_compared_for_each_race_group(spark):
+    """August: mean of 2, 4 and 9 is 5, of the weeks' means 3 and 9 is 6. September has one haul, so both are 1."""
+    effort = spark.createDataFrame(
+        [(1, 1.0, 2020, "Aug", 1, 1, "A"), (2, 1.0, 2020, "Aug", 2, 1, "A"), (3, 1.0, 2020, "Aug", 8, 1, "A"),
+         (4, 1.0, 2020, "Sep", 1, 1, "A")],
+        "SampleID long, Volume double, FieldYear int, MONTH string, DAY int, RegionCode int, StationCode string")
+    counts = spark.createDataFrame(
+        [(i, "Fall", "Wild", n) for i, n in ((1, 2), (2, 4), (3, 9), (4, 1))],
+        "SampleID long, CustomRaceGroup string, Origin string, Count long")
+    domain = spark.createDataFrame([("Fall", "Wild"), ("Winter", "Wild")], "CustomRaceGroup string, Origin string")
+    rows = {r.CustomRaceGroup: r for r in compare_averaging(effort, counts, domain).collect()}
+    assert rows.keys() == {"Fall", "Winter"} and rows["Fall"].points == rows["Winter"].points == 2
+    assert math.isclose(rows["Fall"].slope, 0.8) and math.isclose(rows["Fall"].intercept, 0.2)
+    assert math.isclose(rows["Fall"].r_squared, 1.0)

@@ -72,7 +72,7 @@ def test_catch_is_summed_before_it_meets_the_samples(spark, small):
     release_runs()  # cached tables of earlier queries would stand in for the plan under test
     t = load_survey(spark, small)
     valid = E.valid_samples(t.samples, t.stations, C.DEFAULT)
-    partials = K.cleaned_partials(t.catch, t.corrected_tags, valid, C.DEFAULT.cutover)
-    plan = partials._jdf.queryExecution().optimizedPlan().toString()
-    path = [n for n in _ancestors(plan, "Relation [CatchID") if n in ("Aggregate", "Join")]
-    assert path[:2] == ["Aggregate", "Join"], path
+    for summed in (K.cleaned_partials, K.spliced_code_counts):
+        plan = summed(t.catch, t.corrected_tags, valid, C.DEFAULT.cutover)._jdf.queryExecution().optimizedPlan().toString()
+        path = [n for n in _ancestors(plan, "Relation [CatchID") if n in ("Aggregate", "Join")]
+        assert path[:2] == ["Aggregate", "Join"], path
