@@ -31,7 +31,8 @@ def checked_weight(c: str = "SumOfCatchCount"):
     """The row's fish count; a negative count stops the job.
 
     A missing count (a bulk count recorded without a number) expands to no fish;
-    ``uncounted_steelhead`` has those rows.
+    ``uncounted_steelhead`` has those rows. Chinook counts must be complete
+    (``complete_weight``).
     """
     w = F.col(c)
     return F.when(w < 0, F.raise_error(F.lit("fish count must not be negative"))).otherwise(
@@ -39,12 +40,20 @@ def checked_weight(c: str = "SumOfCatchCount"):
     ).cast("long")
 
 
+def complete_weight(c: str = "SumOfCatchCount"):
+    """The row's fish count; a negative or missing count stops the job."""
+    # The year comes from the samples, so rows of other sites and years are never tested.
+    missing = F.col(c).isNull() & F.col("FieldYear").isNotNull()
+    return F.when(missing, F.raise_error(F.lit("fish count must not be missing"))).otherwise(checked_weight(c))
+
+
 def chinook_length_weights(length_freq: DataFrame, trawl: DataFrame, cfg: C.SurveyConfig) -> DataFrame:
     """Measured Chinook rows of the length site and years with their fish count as ``_w``.
 
     Only fish with a length race are kept; release data is not used, so the race is
     the tag race, or for "not raced" fish Unknown (marked) or the length race.
-    Unknown and Hybrid fish are left out; a missing race is kept.
+    Unknown and Hybrid fish are left out; a missing race is kept. A missing fish count
+    stops the job.
     """
     rows = (
         length_freq.filter(F.col("OrganismCode") == C.CHINOOK)
@@ -54,7 +63,7 @@ def chinook_length_weights(length_freq: DataFrame, trawl: DataFrame, cfg: C.Surv
         .filter(~in_set("Race", (C.UNKNOWN, "Hybrid")) & (F.col("ForkLength") > 0))
     )
     return rows.select(
-        "SampleID", "FieldYear", "Race", "MarkCode", "ForkLength", "StageCode", checked_weight().alias("_w")
+        "SampleID", "FieldYear", "Race", "MarkCode", "ForkLength", "StageCode", complete_weight().alias("_w")
     )
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from smolt import config as C
 from smolt.functions import field_year, hour_of_day, ieee_divide, in_set, parse_mdy
 from smolt.operators import lengths as L
 from smolt.operators import rates as R
@@ -101,6 +102,23 @@ def test_negative_fish_count_stops_the_length_table(spark):
             .select(L.checked_weight()).collect()] == [0, 2]
 
 
+def test_missing_chinook_count_stops_the_length_table(spark):
+    site, year = C.DEFAULT.length_site, max(C.DEFAULT.length_field_years)
+    trawl = spark.createDataFrame([(1, site, year), (2, "elsewhere", year)], "SampleID long, description string, FieldYear int")
+    columns = ("SampleID long, OrganismCode string, MarkCode string, StageCode string, RaceByTag string, "
+               "RaceByLength string, ForkLength double, SumOfCatchCount long")
+    rows = [(1, C.CHINOOK, "None", "S", "Fall", "Fall", 40.0, 2), (2, C.CHINOOK, "None", "S", "Fall", "Fall", 41.0, None),
+            (1, C.STEELHEAD, "None", "S", None, None, 200.0, None), (1, C.CHINOOK, "None", "S", "Fall", "Fall", 0.0, None)]
+
+    def lengths(rows):
+        weights = L.chinook_length_weights(spark.createDataFrame(rows, columns), trawl, C.DEFAULT)
+        return L.expand_with_counts(weights, L.CHINOOK_LENGTH_COLUMNS).collect()
+
+    assert [r.N for r in lengths(rows)] == [2, 2]
+    with pytest.raises(Exception, match="must not be missing"):
+        lengths([*rows, (1, C.CHINOOK, "None", "S", "Fall", "Fall", 42.0, None)])
+
+
 def test_length_quantiles_against_brute_force(spark):
     rnd = random.Random(7)
     rows = [(i, 2020, "None", float(rnd.randint(30, 90)), "S1", rnd.randint(0, 4)) for i in range(300)]
