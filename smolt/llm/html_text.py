@@ -20,11 +20,14 @@ from smolt.llm.words import per_text
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup; it ends at their end tag alone.
 RAW = frozenset("script style title textarea noframes iframe xmp".split())
-HIDDEN = frozenset("head script style title template noscript noframes iframe object svg math datalist audio video canvas".split())
+HIDDEN = frozenset(
+    "head script style title template noscript noframes iframe object svg datalist audio video canvas "
+    "annotation annotation-xml mphantom".split()
+)
 #: Empty lines around a block, plus one.
 BLOCKS = dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split(), 2) | dict.fromkeys(
     "html body div article section nav header footer main aside address form li dt dd caption details summary figcaption "
-    "tr thead tbody tfoot td th option legend menu center search".split(), 1
+    "tr thead tbody tfoot td th option legend menu center search textarea".split(), 1
 )
 #: A start tag closes the named open elements, up to the nearest element of the second set.
 _CELLS, _ROWS, _LISTS = {"td", "th"}, {"tr"}, {"ul", "ol", "menu"}
@@ -36,7 +39,7 @@ CLOSES = {
     "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, {"html"}),
 }
 #: Start tags that end an open paragraph.
-ENDS_P = frozenset(BLOCKS) - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot", "caption", "option", "legend"}
+ENDS_P = frozenset(BLOCKS) - {"html", "body", "td", "th", "tr", "thead", "tbody", "tfoot", "caption", "option", "legend", "textarea"}
 #: An end tag looks no further out than these.
 WALLS = frozenset({"table", "td", "th", "html", "template"})
 HEAD_ONLY = frozenset("html head meta link base title style script template noscript".split())
@@ -46,8 +49,11 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?P<shut>>|\Z)"
     r"|[^<]+|<", re.S,
 )
-_HIDES = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(-?\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]*+)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_START = re.compile(r"\s*(-?\d{1,9})")
+_LINE_END = re.compile(r"(?:\r?\n)?")
 _RAW_ENDS = {tag: re.compile(f"</{tag}", re.I) for tag in RAW}
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 
@@ -59,6 +65,31 @@ def width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
+def attributes(rest: str) -> dict[str, str]:
+    """The attributes in a start tag after its name; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def hides(rest: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    if not _MAY_HIDE.search(rest):
+        return False
+    own = attributes(rest)
+    style: dict[str, tuple[bool, str]] = {}
+    for part in _COMMENT.sub("", own.get("style", "")).lower().split(";"):
+        name, _, value = part.partition(":")
+        value, important, _ = value.partition("!")
+        name = name.strip()
+        if value.strip() and (important or not style.get(name, (False,))[0]):
+            style[name] = bool(important), value.strip()
+    display, visibility = (style.get(name, (False, ""))[1] for name in ("display", "visibility"))
+    # A display of its own outdoes the attribute.
+    return display == "none" or visibility in ("hidden", "collapse") or ("hidden" in own and not display)
+
+
 @dataclass
 class Flow:
     """Text in the making: lines with indents, and the line ends still due before the next text."""
@@ -181,7 +212,7 @@ class Page:
         if tag in ENDS_P and self.counts.get("p"):
             self.close_to({"p"}, WALLS)
         top = self.open[-1]
-        shown = top.shown and tag not in HIDDEN and not (rest and _HIDES.search(rest))
+        shown = top.shown and tag not in HIDDEN and not (rest and hides(rest))
         flow = top.flow
         if tag in VOID:
             if shown and tag == "br":
@@ -206,7 +237,7 @@ class Page:
             if table:
                 table.rows.append([])
         elif tag == "ol":
-            first = _START.search(rest)
+            first = _START.match(attributes(rest).get("start", ""))
             new.number = int(first[1]) if first else 1
         elif tag == "li":
             owner = next((x for x in reversed(self.open) if x.tag in _LISTS), None)
@@ -261,6 +292,8 @@ class Page:
                 if tag in RAW:
                     end = _RAW_ENDS[tag].search(source, at)
                     stop = end.start() if end else len(source)
+                    if tag == "textarea":  # a line end right after its start tag is no part of its text
+                        at = _LINE_END.match(source, at).end()
                     self.text(source[at:stop])
                     at = stop
         while len(self.open) > 1:

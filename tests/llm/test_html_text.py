@@ -21,6 +21,12 @@ from smolt.llm.html_text import visible_text
     ("<pre>x  y\n  z</pre>w", "x  y\n  z\n\nw"), ("a &amp; b &lt;c&gt; &copy;&#233; &nope;", "a & b <c> ©é &nope;"),
     ("1 < 2 <a href='>'>link</a> <unclosed", "1 < 2 link"), ("</p></div>a</b>", "a"), ("<svg><text>no</text></svg>yes", "yes"),
     ("<dl><dt>t<dd>d<dt>u<dd>e</dl>", "t\n  d\nu\n  e"), ("<head><title>x</title><p>shown", "shown"), ("<td>lone", "lone"),
+    ("<p title='the hidden truth'>a<p class=\"menu hidden lg\">b<p onclick=\"x.style='display:none'\">c", "a\n\nb\n\nc"),
+    ("<p HIDDEN=''>no<p/hidden>no<p class=x style=\"color:red; Display : none !important;display:block\">no<p>yes", "yes"),
+    ("<p style='display:none;display:block'>a<p style='x-display:none'>b<p hidden style='display:block'>c", "a\n\nb\n\nc"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>", "x=2"),
+    ("<p>note<textarea>\none  <b>\ntwo</textarea>end", "note\none  <b>\ntwo\nend"),
+    ("<ol title='a start=5'><li>a</ol>", "1. a"),
 ])
 def test_layout(page, text):
     assert visible_text(page) == text
