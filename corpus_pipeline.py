@@ -14,8 +14,14 @@ from smolt.llm.words import checkpointed, documents, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; `lang` is filled in where it was missing."""
-    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), language_id.learn(docs))
+    """Documents in a language that can be told; `lang` is filled in where it was missing.
+
+    If no document has a language to learn from, all with a letter are kept and their `lang` stays null.
+    """
+    prototypes = language_id.learn(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), prototypes)
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return kept.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

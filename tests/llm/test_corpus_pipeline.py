@@ -19,3 +19,10 @@ def test_stages(spark, small):
     assert not any("@mail" in r.text for r in clean) and all(r.n_chars == len(r.text) for r in clean)
     pieces = corpus_pipeline.run(spark, small).collect()
     assert {p.doc_id for p in pieces} == {r.doc_id for r in clean}
+
+
+def test_texts_without_any_known_language_are_kept(spark):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in kept] == [(1, None), (2, None)]
