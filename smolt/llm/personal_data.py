@@ -1,7 +1,7 @@
 """Personal data and secrets in texts, by rules and by a classifier that needs no labelled examples.
 
 Electronic mail and network addresses, card numbers and international phone numbers have formats that can be checked. Other
-long numbers and key-like strings can't: for those, labelers look at the shape, at words of known lists nearby and at
+long numbers, also in groups, key-like strings and values after words like password can't: for those, labelers look at the shape, at words of known lists nearby and at
 the way the string is set in its text, and each votes for, against, or not at all. Expectation-maximisation over the counts of vote
 patterns estimates how far each labeler can be relied on and how likely each pattern is personal. With these as
 soft labels a naive Bayes classifier over features of the string is trained, which decides on every candidate.
@@ -30,31 +30,47 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 #: A space or hyphen between two digits is marked first, so that a card number is a run of digits and marks.
 CARD_GAP, CARD_MARK, CARD = r"(?<=[0-9])[\x20-](?=[0-9])", "\x01", "[0-9][0-9\x01]++"
 
-#: Strings the labelers look at: key-like ones with a digit, and numbers of seven characters or more.
+#: Strings the labelers look at: key-like ones with a digit, numbers of seven characters or more, numbers in groups with
+#: spaces or brackets, account numbers that start with a country, and values after a key word.
 SECRET = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{20,}+"
 NUMBER = r"(?<![A-Za-z0-9.,+-])[0-9][0-9().-]{5,}+(?![A-Za-z@])"
 KEY_WORDS = (
     "account|api|auth|bearer|call|card|credential|fax|iban|id|key|login|mobile|passport|password|passwd|phone|pin|pwd|"
     "secret|session|ssn|tel|token"
 )
+GROUPS = (
+    r"(?<![A-Za-z0-9.,+-])(?<![0-9]\x20)(?:\([0-9]{1,5}\)[\x20\xA0./-]?)?[0-9]{1,8}+"
+    r"(?:(?:[\x20\xA0./-]?\([0-9]{1,5}\)[\x20\xA0./-]?|[\x20\xA0./-])[0-9]{1,8}+){0,12}+(?![A-Za-z0-9@:]|\x20[0-9])"
+)
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: What stands before a value: a key word and a sign, or a key word alone if the value has a digit.
+LEAD = (
+    rf"(?<![A-Za-z0-9])(?i:{KEY_WORDS})(?:[\x20_-](?i:code|id|is|key|no|number|word))?+"
+    r"(?:[\x22\x27]?\s?[:=#]\s?[\x22\x27]?|\s(?=[^\s0-9]*+[0-9]))"
+)
+VALUE = r"[^\s\x22\x27<>,;()]{3,}[^\s\x22\x27<>,;().!?:]"
 PLAIN_WORDS = "amount|chapter|edition|figure|isbn|issue|items|page|population|price|section|table|total|version|volume|year"
 
 #: Votes on `x`, a struct of match, before (the 24 characters in front) and after (the next one): 1 for, -1 against, 0 none.
 LABELERS = {
-    "shape": """case when x.match rlike '^[0-9a-fA-F]{32,}$' then 1
+    "shape": r"""case when x.match rlike '^[0-9a-fA-F]{32,}$' then 1
+        when x.match rlike r'^\p{L}\p{Ll}*$' or x.match rlike r'^[0-9]{1,3}(?:[\x20\xA0.][0-9]{3})+$' then -1
+        when x.match rlike r'^(?:[A-Z]{1,3}[0-9]{6,9}$|\([0-9]{2,5}\)|0[0-9]{1,4}[\x20/-]|[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}$)' then 1
         when length(regexp_replace(x.match, '[^0-9]', '')) between 13 and 19 then 1 when x.match rlike '^[0-9.]{1,9}$' then -1 else 0 end""",
-    "mixture": """case when x.match rlike '(?:[0-9].*){3}' and x.match rlike '(?:[A-Za-z].*){3}' then 1
-        when x.match rlike '^[0-9.]+$' then -1 else 0 end""",
+    "mixture": r"""case when x.match rlike '(?:[0-9].*){3}' and x.match rlike '(?:[A-Za-z].*){3}' then 1
+        when x.match rlike r'^(?:[0-9.]+|\p{L}+)$' then -1 else 0 end""",
     "key_words": rf"""case when lower(x.before) rlike r'\b(?:{KEY_WORDS})\b' then 1
         when lower(x.before) rlike r'\b(?:{PLAIN_WORDS})\b' then -1 else 0 end""",
-    "setting": r"""case when x.before rlike r'[=:#]\s*[\x22\x27]?$' then 1
-        when x.before rlike r'\p{L}[,;]?\s$' and x.after rlike r'^[\s.,]?$' then -1 else 0 end""",
+    "setting": rf"""case when x.before rlike r'[=:#]\s*[\x22\x27]?$' then 1 when lower(x.before) rlike r'\b(?:{KEY_WORDS})\s$' then 0
+        when x.before rlike r'\p{{L}}[,;]?\s$' and x.after rlike r'^[\s.,]?$' then -1 else 0 end""",
 }
 #: What the classifier knows of a candidate.
 FEATURES = {
     "length": "cast(least(floor(length(x.match) / 4), 12) as string)",
-    "letters": "string(x.match rlike '[A-Za-z]')",
+    "letters": r"case when x.match rlike r'^\p{L}+$' then 'all' when x.match rlike r'\p{L}' then 'some' else 'none' end",
     "marks": "string(x.match rlike '[^A-Za-z0-9]')",
+    "groups": r"string(x.match rlike r'[\x20\xA0()]')",
+    "key_word": rf"string(lower(x.before) rlike r'\b(?:{KEY_WORDS})\b')",
     "before": r"""case when x.before rlike r'[\x22\x27]$' then 'quote' when x.before rlike r'[=:#]\s*$' then 'sign' else 'other' end""",
 }
 ROUNDS = 50
@@ -106,10 +122,23 @@ def with_spans(docs: DataFrame) -> DataFrame:
     found = found.withColumn("_base", F.concat(*(f"_{kind}" for kind in BASE_KINDS)))
     apart = "filter({}, x -> not exists(_base, b -> b.start < x.stop and x.start < b.stop))"
     secrets, numbers = apart.format(spans("_text", SECRET, "secret")), apart.format(spans("_text", NUMBER, "number"))
-    found = found.selectExpr("*", f"if(_digits, {secrets}, {NONE}) _secret", f"if(_digits, {numbers}, {NONE}) _number")
-    alone = "filter(_number, x -> not exists(_secret, b -> b.start < x.stop and x.start < b.stop))"
-    found = found.withColumn("_others", F.expr(f"_secret || {alone}"))
-    return found.drop("_text", "_digits", "_marked", *(f"_{kind}" for kind in BASE_KINDS + ADDED_KINDS))
+    groups = f"filter({spans('_text', GROUPS, 'number')}, x -> x.match rlike r'[\\x20\\xA0(/]' and length({digits}) between 7 and 19)"
+    groups, accounts = apart.format(groups), apart.format(spans("_text", ACCOUNT, "number"))
+    lead = f"regexp_extract(x.match, {sql_text('^' + LEAD)}, 0)"
+    # The span of a value starts after its lead, which counts as text before it.
+    values = f"""transform({spans('_text', LEAD + VALUE, 'secret')}, x -> named_struct('kind', x.kind, 'start', x.start + length({lead}),
+        'stop', x.stop, 'match', substring(x.match, length({lead}) + 1), 'before', right(x.before || {lead}, 24), 'after', x.after))"""
+    found = found.selectExpr(
+        "*", f"if(_digits, {secrets}, {NONE}) _secret", f"if(_digits, {numbers}, {NONE}) _number",
+        f"if(_digits, {groups}, {NONE}) _groups", f"if(_digits, {accounts}, {NONE}) _accounts", f"{apart.format(values)} _values",
+    )
+    alone = "filter({}, x -> not exists({}, b -> b.start < x.stop and x.start < b.stop))"
+    found = found.withColumn("_groups", F.expr(f"_accounts || {alone.format('_groups', '_accounts')}"))
+    found = found.withColumn("_number", F.expr(f"array_sort(_groups || {alone.format('_number', '_secret || _groups')})"))
+    # A value that is part of another candidate is judged with it.
+    whole = "filter(_values, x -> not exists(_secret || _number, b -> b.start <= x.start and x.stop <= b.stop))"
+    found = found.withColumn("_others", F.expr(f"array_sort(_secret || {whole}) || _number"))
+    return found.drop("_text", "_digits", "_marked", "_groups", "_accounts", "_values", *(f"_{kind}" for kind in BASE_KINDS + ADDED_KINDS))
 
 
 def reliabilities(patterns: dict[tuple[int, ...], float]) -> dict[tuple[int, ...], float]:

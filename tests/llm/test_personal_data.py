@@ -63,3 +63,18 @@ def test_labelers_that_agree_are_relied_on():
     counts = {(1, 1, 1, 1): 50, (1, 1, 1, -1): 50, (-1, -1, -1, 1): 200, (-1, -1, -1, -1): 200, (1, 1, -1, -1): 3}
     chance = personal_data.reliabilities(counts)
     assert min(chance[1, 1, 1, 1], chance[1, 1, 1, -1]) > 0.95 and max(chance[-1, -1, -1, 1], chance[-1, -1, -1, -1]) < 0.05
+
+
+def test_grouped_numbers_and_values_after_key_words(spark):
+    """Invented numbers, keys and passwords, made up for the test, among plain numbers and words."""
+    private = {
+        "tel 020 7946 0958 now": "020 7946 0958", "call 504 555 2652": "504 555 2652", "phone (504) 555-2652.": "(504) 555-2652",
+        "passport X1234567": "X1234567", "password: hunter2secret, then": "hunter2secret",
+        "iban GB82 WEST 1234 5698 7654 32": "GB82 WEST 1234 5698 7654 32",
+    }
+    plain = ["a population of 12 500 000 people", "total 1234567 items", "the key: patience", "page 1234.567 of the volume"]
+    texts = [*private, *plain]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(texts * 20)], "doc_id long, text string")
+    for row in personal_data.find(docs).collect():
+        own = [row.text[x.start : x.stop] for x in row.spans]
+        assert own == ([private[row.text]] if row.text in private else []), row.text
