@@ -119,7 +119,9 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
         best = np.where(np.bincount(owner, minlength=len(texts)) > 0, cosines.argmax(axis=1), len(names) - 1)
         return [names[best], np.where(best < len(names) - 1, cosines.max(axis=1).clip(0, 1), 0).astype(np.float64)]
 
-    found = docs.withColumn("_found", per_text("lang_pred string, score double", predict)("text"))
+    # Spark repeats a function that it may take for a plain one wherever its result is used, as in a filter on the language.
+    once = per_text("lang_pred string, score double", predict).asNondeterministic()
+    found = docs.withColumn("_found", once("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

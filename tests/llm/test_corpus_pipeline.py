@@ -1,5 +1,9 @@
 """Stages over the documents: what goes, what stays, and what is changed."""
 
+import re
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -26,3 +30,20 @@ def test_texts_without_any_known_language_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "").orderBy("doc_id").collect()
     assert [(r.doc_id, r.lang) for r in kept] == [(1, None), (2, None)]
+
+
+def test_further_columns_stay(spark):
+    """Columns named like those that operators add, on made-up texts."""
+    names = ["lang_pred", "_row", "spans", "broken_rule", "_found", "TEXT_KEY", "_base", "score"]
+    rows = [(i, f"{i} " + " ".join(f"word{chr(97 + j % 26)}{j * i % 91} and" for j in range(60)) + ".", "en", *names) for i in range(1, 4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names]).withColumns({"source": F.lit("x"), "n_chars": F.lit(1)})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and kept.count() == 3
+        assert all([r[name] for name in names] == names for r in kept.collect())
+
+
+def test_language_is_told_once_for_each_text(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    plan = corpus_pipeline.known_language(spark, docs, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"call\(text#\d+\)#\d+", plan))) == 1 and plan.count("ArrowEvalPython") == 1
