@@ -8,9 +8,11 @@ from smolt.functions.columns import (
     in_set,
     lookup,
     month_abbrev,
-    nan_to_null,
+    parse_iso_date,
     parse_mdy,
+    parse_release_date,
     strip_tag_suffix,
+    typed,
 )
 
 __all__ = [
@@ -21,7 +23,9 @@ __all__ = [
     "in_set",
     "lookup",
     "month_abbrev",
-    "nan_to_null",
+    "parse_iso_date",
     "parse_mdy",
+    "parse_release_date",
     "strip_tag_suffix",
+    "typed",
 ]

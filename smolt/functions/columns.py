@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from smolt.config import FIELD_YEAR_START_MONTH
 
@@ -51,12 +52,6 @@ def all_present_sum(c: Column | str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """NaN becomes null so that averages skip it."""
-    c = _col(c)
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def hour_of_day(c: Column | str) -> Column:
     """Hour of an H:MM:SS (or HH:MM:SS) time text; null for any other shape."""
     c = _col(c)
@@ -69,6 +64,39 @@ def parse_mdy(c: Column | str) -> Column:
     return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(c, "M/d/yyyy"))
 
 
+def parse_iso_date(c: Column | str) -> Column:
+    """Date from YYYY-MM-DD text; null for any other shape and for days that don't exist."""
+    c = _col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def parse_release_date(c: Column | str) -> Column:
+    """Date of a hatchery release, written YYYY-MM-DD, M/D/YYYY or YYYYMMDD; null if invalid."""
+    c = _col(c)
+    packed = F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
+    return F.coalesce(parse_iso_date(c), parse_mdy(c), packed)
+
+
+def typed(c: Column | str, kind: T.DataType) -> Column:
+    """A text as a value of the given type; text that can't be read as one becomes null.
+
+    Texts are kept as written and dates are YYYY-MM-DD. Numbers may have white space
+    around them, a point and an exponent; a whole number may be written as 12.0.
+    """
+    c = _col(c)
+    if isinstance(kind, T.StringType):
+        return c
+    if isinstance(kind, T.DateType):
+        return parse_iso_date(c)
+    number = c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z")
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return F.when(number | c.isin("NaN", "Infinity", "-Infinity"), c.try_cast(kind))
+    value = F.when(number, c.try_cast("double"))
+    # Beyond 2^53 a double no longer tells whole numbers apart, so only plain digits are read there.
+    whole = F.when((value == F.floor(value)) & (F.abs(value) <= 2.0**53), value.cast("decimal(38,0)").try_cast(kind))
+    return F.coalesce(F.when(number, c.try_cast(kind)), whole)
+
+
 def field_year(d: Column | str) -> Column:
     """Field year of a date: the calendar year, plus one from August to December."""
     d = _col(d)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from smolt import config as C
 from smolt.functions import all_present_sum, in_set, lookup
+from smolt.operators.joins import spread_join
 
 ROW_COLUMNS = (
     "SampleID", "OrganismCode", "MarkCode", "StageCode", "TagCode", "RaceByTag", "RaceByLength", "ForkLength", "Count",
@@ -48,15 +49,14 @@ def splice_corrections(
     Up to the cutover only unmarked rows (mark exactly ``none`` or ``None``) are
     kept from the catch, and every corrected row of a valid pre-cutover sample is
     added with ``Count = CWTCount``. After the cutover the catch is kept as is.
-    This is a filter and a union, not an upsert: nothing is matched by key.
+    This is a filter and a union, not an upsert: nothing is matched by key. The rows
+    of a sample are spread over several tasks, as one tow can hold a tenth of them.
     """
     flags = sample_cutover_flags(valid, cutover)
     kept = (
-        salmon(catch)
-        .select(*ROW_COLUMNS)
-        .join(flags, "SampleID")
+        spread_join(salmon(catch), flags, "SampleID", ["CatchID"])
         .filter(~F.col("_pre") | in_set("MarkCode", C.UNMARKED_MARKS))
-        .drop("_pre")
+        .select(*ROW_COLUMNS)
     )
     replacements = (
         corrected.withColumnRenamed("CWTCount", "Count")

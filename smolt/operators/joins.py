@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only what is proven small."""
+"""Join helpers: broadcast only what is proven small, and spread keys that very many rows share."""
 
 from __future__ import annotations
 
@@ -16,3 +16,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Tasks over which the rows of one key are dealt.
+SPREAD = 8
+
+
+def spread_join(rows: DataFrame, keyed: DataFrame, key: str, by: list[str], how: str = "inner") -> DataFrame:
+    """Joins ``rows`` to ``keyed``, which has one row per ``key``, with the rows of each key dealt over several tasks.
+
+    Rows are dealt by the columns ``by``, and ``keyed`` is repeated for each share, so
+    it should be much the smaller side. A key with a large part of all rows then
+    doesn't end up in one task. Where ``keyed`` is small enough to be broadcast,
+    Spark still does that and nothing is shuffled.
+    """
+    shares = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*by), F.lit(SPREAD)).cast("int"))
+    return dealt.join(keyed.withColumn("_share", F.explode(shares)), [key, "_share"], how).drop("_share")

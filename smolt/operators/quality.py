@@ -125,7 +125,3 @@ def origin_domain_check(*tables: DataFrame) -> DataFrame:
     for t in tables[1:]:
         stacked = stacked.unionByName(t.select("Origin"))
     return stacked.filter(~in_set("Origin", tuple(C.ORIGIN_LABELS))).distinct()
-
-
-def spliced_row_columns() -> tuple[str, ...]:
-    return ROW_COLUMNS

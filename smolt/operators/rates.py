@@ -91,17 +91,17 @@ def per_group_domain(counts: DataFrame, effort: DataFrame, group_col: str, group
 def sample_cpue(
     effort: DataFrame, counts: DataFrame, domain: DataFrame, cats: Sequence[str], effort_cols: Sequence[str]
 ) -> DataFrame:
-    """Dense grid: every effort sample x every domain category, absent counts 0, CPUE = Count / Volume."""
+    """Dense grid: every effort sample x every domain category, absent counts 0, CPUE = Count / Volume.
+
+    A sample's counts, at most one for each category, are gathered into a map that
+    is joined to the sample before the grid is made, so no grid row is shuffled.
+    """
     cats = list(cats)
-    grid = effort.select(*effort_cols).crossJoin(F.broadcast(domain.select(*cats)))
-    found = counts.select("SampleID", *cats, F.col("Count").alias("_count"))
-    keys = ["SampleID"] + cats
-    joined = grid.join(found, [grid[k].eqNullSafe(found[k]) for k in keys], "left").select(
-        *[grid[c] for c in grid.columns], found["_count"]
-    )
-    return joined.withColumn("Count", F.coalesce(F.col("_count"), F.lit(0)).cast("long")).drop(
-        "_count"
-    ).withColumn("CPUE", ieee_divide("Count", "Volume"))
+    entry = F.struct(F.struct(*cats).alias("key"), F.col("Count").alias("value"))
+    found = counts.groupBy("SampleID").agg(F.map_from_entries(F.collect_list(entry)).alias("_counts"))
+    grid = effort.select(*effort_cols).join(found, "SampleID", "left").crossJoin(F.broadcast(domain.select(*cats)))
+    count = F.coalesce(F.try_element_at("_counts", F.struct(*cats)), F.lit(0)).cast("long")
+    return grid.withColumn("Count", count).drop("_counts").withColumn("CPUE", ieee_divide("Count", "Volume"))
 
 
 def _level_counts(effort: DataFrame, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
@@ -220,8 +220,3 @@ def annual_means(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
     number of samples, so this aggregate is small.
     """
     return monthly.groupBy(*keys).agg(F.avg(F.nanvl(F.col("AvgCPUE"), F.lit(None))).alias("AvgCPUE"))
-
-
-def scale_rate(c: Column | str, per: float = C.SurveyConfig.rate_volume) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col * F.lit(per)

@@ -823,3 +823,98 @@ SELECT * FROM (
 )
 WHERE failed_rule IS NOT NULL
 """.replace("{_EXCLUDED_SEINE}", _EXCLUDED_SEINE))
+SORTED_LENGTH_FREQUENCY_SQL = _q("""
+SELECT row_number() OVER (ORDER BY SampleID NULLS LAST, OrganismCode NULLS LAST, MarkCode NULLS LAST, StageCode NULLS LAST,
+         TagCode NULLS LAST, RaceByTag NULLS LAST, RaceByLength NULLS LAST, ForkLength NULLS LAST) AS Position, *
+FROM length_frequency
+""")
+_RECOVERED = """
+recovered AS (
+  SELECT c.TagCode, c.SumOfCatchCount AS fish, v.SampleDate, c.SampleID
+  FROM clean_catch c JOIN valid_samples v ON c.SampleID = v.SampleID
+  WHERE c.OrganismCode = 'CHN' AND c.MarkCode = 'Marked' AND c.SumOfCatchCount > 0
+)"""
+
+HATCHERY_RECOVERIES_SQL = _ALL_CTES.rstrip() + f""",{_RECOVERED},
+codes AS (
+  SELECT tag_code_or_release_id AS TagCode,
+    sum({_slot_sum("{m} IS NOT NULL AND {m} NOT IN ('0000', '0009', '9000', '9009')")}) AS released_marked,
+    CAST(min(CASE
+      WHEN regexp_full_match(first_release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        THEN try_strptime(first_release_date, '%Y-%m-%d')
+      WHEN regexp_full_match(first_release_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+        THEN try_strptime(first_release_date, '%m/%d/%Y')
+      WHEN regexp_full_match(first_release_date, '[0-9]{{8}}') THEN try_strptime(first_release_date, '%Y%m%d')
+    END) AS DATE) AS release_date
+  FROM (SELECT DISTINCT * FROM hatchery_releases) GROUP BY 1
+),
+caught AS (
+  SELECT TagCode, sum(fish) AS fish, min(SampleDate) AS first_recovery, max(SampleDate) AS last_recovery
+  FROM recovered GROUP BY TagCode
+)
+SELECT c.TagCode, released_marked, release_date, CAST(coalesce(fish, 0) AS BIGINT) AS recovered, first_recovery,
+  last_recovery, CAST(first_recovery - release_date AS INTEGER) AS days_to_first,
+  CASE WHEN released_marked <> 0 THEN coalesce(fish, 0) / released_marked END AS recovery_rate
+FROM codes c LEFT JOIN caught k ON c.TagCode = k.TagCode
+"""
+
+LENGTH_RACE_ACCURACY_SQL = _q("""
+SELECT TrueRun, RaceByLength, CAST(sum(n) AS BIGINT) AS fish, sum(n) / nullif(sum(sum(n)) OVER (PARTITION BY TrueRun), 0) AS share
+FROM (
+  SELECT TagCode, min(RaceByCWT) AS TrueRun FROM release_registry GROUP BY TagCode HAVING count(DISTINCT RaceByCWT) = 1
+) r JOIN (SELECT *, coalesce(SumOfCatchCount, 0) AS n FROM clean_catch WHERE OrganismCode = 'CHN') c ON c.TagCode = r.TagCode
+GROUP BY TrueRun, RaceByLength
+""")
+
+PASSAGE_TIMING_SQL = _ALL_CTES.rstrip() + """,
+tow_rates AS (
+  SELECT SampleID, FieldYear, description, StationCode, 'CHN_' || CustomRaceGroup AS Species, sum(coalesce(CPUE, 0)) AS rate
+  FROM chn_trawl_cpue GROUP BY ALL
+  UNION ALL
+  SELECT SampleID, FieldYear, description, StationCode, 'RBT', sum(coalesce(CPUE, 0)) FROM rbt_trawl_cpue GROUP BY ALL
+),
+station_rates AS (
+  SELECT t.FieldYear, SampleDate, t.description, t.StationCode, Species, avg(rate) AS rate
+  FROM tow_rates t JOIN trawl_effort e ON t.SampleID = e.SampleID GROUP BY ALL
+),
+daily_rates AS (
+  SELECT FieldYear, SampleDate, description, Species, avg(rate) AS rate FROM station_rates GROUP BY ALL
+),
+shares AS (
+  SELECT *, sum(rate) OVER (g ORDER BY SampleDate) / nullif(sum(rate) OVER g, 0) + 1e-9 AS reached
+  FROM daily_rates WINDOW g AS (PARTITION BY FieldYear, description, Species)
+)
+SELECT FieldYear, description, Species, count(*) AS sampled_days, min(SampleDate) FILTER (reached >= 0.1) AS p10,
+  min(SampleDate) FILTER (reached >= 0.5) AS p50, min(SampleDate) FILTER (reached >= 0.9) AS p90
+FROM shares GROUP BY FieldYear, description, Species
+"""
+
+DELTA_TRANSIT_SQL = _ALL_CTES.rstrip() + f""",{_RECOVERED},
+site_days AS (
+  SELECT r.TagCode, e.FieldYear, e.description, r.SampleDate, sum(r.fish) AS fish
+  FROM recovered r JOIN trawl_effort e ON r.SampleID = e.SampleID
+  WHERE r.TagCode IN (SELECT tag_code_or_release_id FROM hatchery_releases)
+    AND e.description IN ('Sherwood Harbor', 'Mossdale', 'Chipps Island')
+  GROUP BY ALL
+),
+so_far AS (
+  SELECT *, sum(fish) OVER (g ORDER BY SampleDate) AS caught, sum(fish) OVER g AS total
+  FROM site_days WINDOW g AS (PARTITION BY TagCode, FieldYear, description)
+),
+half AS (
+  SELECT TagCode, FieldYear, description, CAST(max(total) AS BIGINT) AS fish,
+    min(SampleDate) FILTER (2 * caught >= total) AS reached
+  FROM so_far GROUP BY TagCode, FieldYear, description
+)
+SELECT i.TagCode, i.FieldYear, i.description AS Entrance, i.fish AS entrance_fish, o.fish AS exit_fish,
+  i.reached AS entrance_date, o.reached AS exit_date, CAST(o.reached - i.reached AS INTEGER) AS transit_days
+FROM half i JOIN half o ON i.TagCode = o.TagCode AND i.FieldYear = o.FieldYear
+WHERE i.description <> 'Chipps Island' AND o.description = 'Chipps Island'
+"""
+
+# Without a cutover inside the sampled time no catch is replaced by corrections.
+_AS_RECORDED = COMBINED_ANNUAL_REPORT_SQL.replace(f"DATE '{_CUTOVER}'", "DATE '1900-01-01'")
+CORRECTION_IMPACT_SQL = f"""
+SELECT FieldYear, Location, Species, Origin, r.AvgCPUE AS RecordedCPUE, c.AvgCPUE AS CorrectedCPUE
+FROM ({_AS_RECORDED}) r FULL JOIN ({COMBINED_ANNUAL_REPORT_SQL}) c USING (FieldYear, Location, Species, Origin)
+"""

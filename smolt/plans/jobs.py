@@ -9,6 +9,8 @@ folder under the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,13 @@ from smolt.operators import reports as P
 from smolt.plans.backfill import report_backfill_job
 from smolt.plans.survey import SurveyRun
 from smolt.sources.sinks import job_folder, write_csv_table, write_parquet_table
-from smolt.sources.tables import input_state, load_survey, read_csv, read_table, stored_schema
+from smolt.sources.tables import input_state, load_report_exports, load_survey, read_csv, read_table, stored_schema
 
 log = logging.getLogger(__name__)
 
 __all__ = [
-    "annual_index_job", "figure_series_job", "ingest_net_samples", "report_backfill_job", "report_tables_job",
+    "annual_index_job", "correction_impact_job", "export_report_job", "figure_series_job", "ingest_net_samples",
+    "report_backfill_job", "report_tables_job",
 ]
 
 MONTHLY_TABLES = (
@@ -129,6 +132,52 @@ def annual_index_job(
     return read_csv(spark, path, schemas.ANNUAL_INDEX, null_value="NA")
 
 
+def export_report_job(
+    spark: SparkSession, root: str, out_root: str | None = None, cfg: C.SurveyConfig = C.DEFAULT
+) -> DataFrame:
+    """The combined annual report from text exports of the survey tables (``<root>/<name>.csv``).
+
+    Equals the report made from the typed tables that the exports hold.
+    """
+    tables = load_report_exports(spark, root)
+    RL.require_text_columns(tables.releases.schema)
+    run = SurveyRun(tables, cfg)
+    path = _out(spark, out_root, f"export_report/report_{cfg.report_year}", root)
+    try:
+        write_parquet_table(run.combined_annual(), path)
+    finally:
+        run.release()
+    return spark.read.parquet(path)
+
+
+def correction_impact_job(
+    spark: SparkSession, root: str, out_root: str | None = None, cfg: C.SurveyConfig = C.DEFAULT
+) -> DataFrame:
+    """What the late tag corrections change: every annual rate with the catch as recorded and as corrected.
+
+    With a cutover before the first sample no catch is replaced, so the same plan
+    gives the rates of the catch as recorded. Both runs share the samples' effort;
+    each takes its race groups and origins from its own catch.
+    """
+    RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
+    tables = load_survey(spark, root)
+    corrected = SurveyRun(tables, cfg)
+    recorded = SurveyRun(tables, replace(cfg, cutover=cfg.window_start - timedelta(days=1)))
+    recorded.valid = corrected.valid
+    keys = ["FieldYear", "Location", "Species", "Origin"]
+    rates = [
+        run.combined_annual().select(*keys, F.col("AvgCPUE").alias(name))
+        for run, name in ((recorded, "RecordedCPUE"), (corrected, "CorrectedCPUE"))
+    ]
+    path = _out(spark, out_root, f"correction_impact/report_{cfg.report_year}", root)
+    try:
+        write_parquet_table(rates[0].join(rates[1], keys, "full"), path)
+    finally:
+        recorded.release()
+        corrected.release()
+    return spark.read.parquet(path)
+
+
 def read_report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ten report tables of one year folder, read with their declared schemas."""
     return {

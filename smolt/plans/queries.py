@@ -118,6 +118,11 @@ def length_frequency(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEF
     return run_for(spark, root, cfg).length_freq
 
 
+def sorted_length_frequency(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """The length-frequency table in its sort order, each row with its position; runs the sort at once."""
+    return run_for(spark, root, cfg).sorted_length_freq()
+
+
 def catch_with_tag_reads(spark: SparkSession, root: str) -> DataFrame:
     return run_for(spark, root).tag_read_catch
 
@@ -231,6 +236,30 @@ def compare_averaging(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DE
     return _compare_averaging(r.seine, r.chn_seine_counts, r.chn_seine_domain)
 
 
+# ---- run timing and recoveries ---------------------------------------------------------
+def passage_timing(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Dates by which 10, 50 and 90 percent of a field year's catch rate had passed each trawl site."""
+    return run_for(spark, root, cfg).passage_timing()
+
+
+def hatchery_recoveries(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Marked fish released under every tag code, and what was caught of them again."""
+    RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
+    return run_for(spark, root, cfg).release_recoveries()
+
+
+def delta_transit(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Days that the fish of each tag code took from the entrance trawls to the exit trawl."""
+    RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
+    return run_for(spark, root, cfg).delta_transit()
+
+
+def length_race_accuracy(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """How often the race read from a Chinook's length is that of its release."""
+    RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
+    return run_for(spark, root, cfg).length_race_accuracy()
+
+
 # ---- lengths --------------------------------------------------------------------------
 def chinook_chipps_lengths(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     return run_for(spark, root, cfg).chinook_lengths()

@@ -22,8 +22,11 @@ from smolt.operators import lengths as L
 from smolt.operators import origin as O
 from smolt.operators import quality as Q
 from smolt.operators import rates as R
+from smolt.operators import recoveries as RC
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
+from smolt.operators import timing as TM
+from smolt.operators.ordering import numbered
 from smolt.sources.tables import SurveyTables, input_state, load_survey
 
 CHN_TRAWL_CATS = ("CustomRaceGroup", "Origin")
@@ -100,6 +103,10 @@ class SurveyRun:
     def length_freq(self) -> DataFrame:
         return K.merge_partial_sums(self.clean_partials, K.LENGTH_KEYS)
 
+    def sorted_length_freq(self) -> DataFrame:
+        """The length-frequency table with each row's place in its sort order."""
+        return numbered(self.length_freq, K.LENGTH_KEYS).select("Position", *K.LENGTH_KEYS, "SumOfCatchCount")
+
     @cached_property
     def tag_read_catch(self) -> DataFrame:
         return K.catch_with_tag_reads(self.t.catch, self.t.tag_reads)
@@ -253,6 +260,27 @@ class SurveyRun:
     def steelhead_seine_annual(self) -> DataFrame:
         return R.annual_means(self.steelhead_seine_monthly(None), ("FieldYear", "RegionCode", "OrganismCode", "Origin"))
 
+    # ---- run timing and recoveries --------------------------------------------
+    def passage_timing(self) -> DataFrame:
+        """Dates by which shares of each field year's trawl catch rate had passed a site, per species and race group."""
+        chinook = F.concat(F.lit("CHN_"), F.col("CustomRaceGroup")).alias("Species")
+        steelhead = F.lit(C.STEELHEAD).alias("Species")
+        cells = self.chn_trawl_counts.filter(F.col("CustomRaceGroup").isNotNull()).select("SampleID", chinook, "Count")
+        cells = cells.unionByName(self.rbt_trawl_counts.select("SampleID", steelhead, "Count"))
+        species = self.chn_trawl_domain.select(chinook).unionByName(self.rbt_trawl_domain.select(steelhead)).distinct()
+        return TM.passage_timing(self.trawl, cells.groupBy("SampleID", "Species").agg(F.sum("Count").alias("Count")), species)
+
+    def release_recoveries(self) -> DataFrame:
+        return RC.release_recoveries(self.t.releases, self.clean, self.valid)
+
+    def delta_transit(self) -> DataFrame:
+        """Days that releases took from the entrance trawls to the exit trawl; only codes that were released count."""
+        codes = self.t.releases.select(F.col("tag_code_or_release_id").alias("TagCode"))
+        return TM.delta_transit(RC.recovered_fish(self.clean).join(codes, "TagCode", "left_semi"), self.trawl)
+
+    def length_race_accuracy(self) -> DataFrame:
+        return RC.length_race_accuracy(self.t.releases, self.clean)
+
     # ---- annual index --------------------------------------------------------
     def annual_index(self) -> DataFrame:
         """Annual CPUE per 10,000 m3 at the index sites for four Chinook races and steelhead."""

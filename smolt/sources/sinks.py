@@ -34,6 +34,14 @@ def job_folder(spark: SparkSession, root: str) -> str:
     return f"{shared_root(spark)}/smolt/{folder.getName()}-{digest}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The table written to the session's shared checkpoint folder, so that a lost executor costs no earlier work."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession) + "/checkpoints")
+    return df.checkpoint()
+
+
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed CSV, nulls written as ``NA``, replacing whatever was at ``path``.
 

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from smolt import schemas
+from smolt.functions import typed
+
+
+# Tables that the annual report is made from.
+REPORT_INPUTS = ("net_samples", "survey_stations", "fish_catch", "corrected_tags", "hatchery_releases")
 
 
 @dataclass(frozen=True)
@@ -39,11 +44,33 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(_path(root, name, fmt))
     if fmt == "csv":
-        null_value = "NA" if name in ("corrected_tags", "gate_log") else ""
-        return read_csv(spark, _path(root, name, fmt), schema, null_value)
+        return read_text_export(spark, _path(root, name, fmt), schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_text_export(spark: SparkSession, path: str, schema: T.StructType, null_text: str = "NA") -> DataFrame:
+    """Headed comma-separated text exported from a survey database, with a declared schema.
+
+    Columns are found by name. Text is kept as written: leading zeros, outer spaces,
+    commas, quotes (doubled inside quotes) and line breaks count, and an empty text
+    in quotes is not null. ``null_text`` is null, and so is a number or date that
+    can't be read; its row stays. A file is read by one task because texts may hold
+    line breaks, so large exports should come in several files.
+    """
+    read = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", null_text)
+        .option("emptyValue", "")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    return read.select(*(typed(f"`{f.name}`", f.dataType).alias(f.name) for f in schema.fields))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
     """Headed CSV with a declared schema; the null token is configurable (``NA`` or empty)."""
     return (
@@ -111,6 +138,16 @@ def stored_schema(spark: SparkSession, root: str, name: str, fmt: str = "parquet
     return spark.read.parquet(_path(root, name, fmt)).schema
 
 
+def load_report_exports(spark: SparkSession, root: str) -> SurveyTables:
+    """The five tables of the annual report from text exports under ``root`` (``<name>.csv``); the others are empty."""
+    tables = {name: read_table(spark, root, name, "csv") for name in REPORT_INPUTS}
+    none = {name: spark.createDataFrame([], schemas.INPUTS[name]) for name in ("tag_reads", "gate_log")}
+    return SurveyTables(
+        samples=tables["net_samples"], stations=tables["survey_stations"], catch=tables["fish_catch"],
+        corrected_tags=tables["corrected_tags"], releases=tables["hatchery_releases"], **none,
+    )
+
+
 def load_survey(spark: SparkSession, root: str, fmt: str = "parquet") -> SurveyTables:
     """All survey inputs under ``root`` (one ``<name>.<fmt>`` folder or file per table)."""
     return SurveyTables(

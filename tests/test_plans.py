@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from smolt.plans import queries as q
 
@@ -76,3 +77,30 @@ def test_catch_is_summed_before_it_meets_the_samples(spark, small):
         plan = summed(t.catch, t.corrected_tags, valid, C.DEFAULT.cutover)._jdf.queryExecution().optimizedPlan().toString()
         path = [n for n in _ancestors(plan, "Relation [CatchID") if n in ("Aggregate", "Join")]
         assert path[:2] == ["Aggregate", "Join"], path
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins shuffle as they do on large tables, and small partitions stay apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_rows_of_a_large_tow_are_spread(spark, small, shuffled_joins):
+    """The tow with about a tenth of all catch is joined to its sample in several tasks."""
+    rows = q.splice_corrections(spark, small)
+    tow = rows.groupBy("SampleID").count().orderBy(F.desc("count")).first()
+    shares = rows.filter(F.col("SampleID") == tow["SampleID"]).groupBy(F.spark_partition_id()).count().collect()
+    assert tow["count"] > 0.05 * rows.count()
+    assert len(shares) > 1 and max(r["count"] for r in shares) < 0.7 * tow["count"]
+
+
+@pytest.mark.parametrize("name", ["chinook_trawl_sample_cpue", "chinook_seine_sample_cpue", "steelhead_trawl_sample_cpue"])
+def test_no_row_of_the_grid_is_shuffled(spark, small, shuffled_joins, name):
+    above = _ancestors(_plan(getattr(q, name)(spark, small)), "BroadcastNestedLoopJoin")
+    assert above and not [n for n in above if "Exchange" in n or "Sort" in n]

@@ -77,6 +77,12 @@ CASES = {
     "index_conservation_check": (q.index_conservation_check, D.INDEX_CONSERVATION_CHECK_SQL),
     "sample_quarantine": (q.sample_quarantine, D.SAMPLE_QUARANTINE_SQL),
     "seine_outliers": (q.seine_outliers, D.SEINE_OUTLIERS_SQL),
+    "sorted_length_frequency": (q.sorted_length_frequency, D.SORTED_LENGTH_FREQUENCY_SQL),
+    "hatchery_recoveries": (q.hatchery_recoveries, D.HATCHERY_RECOVERIES_SQL),
+    "passage_timing": (q.passage_timing, D.PASSAGE_TIMING_SQL),
+    "delta_transit": (q.delta_transit, D.DELTA_TRANSIT_SQL),
+    "length_race_accuracy": (q.length_race_accuracy, D.LENGTH_RACE_ACCURACY_SQL),
+    "correction_impact_job": (jobs.correction_impact_job, D.CORRECTION_IMPACT_SQL),
 }
 
 # The odd tables exercise the row-level rules; the averaging queries are covered on the small tables.
@@ -87,6 +93,8 @@ ODD_CASES = (
     "index_origin_counts", "chinook_trawl_sample_cpue", "chinook_seine_monthly_means", "annual_index",
     "steelhead_chipps_lengths", "reconcile_totals", "code_value_counts", "duplicate_tag_audit",
     "conservation_check", "index_conservation_check", "sample_quarantine", "seine_outliers", "gate_status_counts", "gate_closure_percent", "orphan_catch_rows",
+    "sorted_length_frequency", "hatchery_recoveries", "passage_timing", "delta_transit", "length_race_accuracy",
+    "correction_impact_job",
 )
 
 
