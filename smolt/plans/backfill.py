@@ -5,31 +5,34 @@ to Y. Per-sample origin counts do not depend on the window, so they are computed
 once for the whole history; what changes with Y is the category domain (the
 race groups and origins seen up to Y) and which field years are published.
 The report year is therefore a column: every output is computed once for all
-years and written partitioned by ``report_year``, instead of rerunning the
-pipeline in a driver loop. Each table is bounded by years x sites x months x
-categories, whatever the number of samples.
+years, kept, and then written to a folder for each year, instead of rerunning the
+pipeline for each. Each table but those of lengths is bounded by years x sites x
+months x categories, whatever the number of samples.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smolt import config as C
-from smolt import schemas
 from smolt.operators import lengths as L
 from smolt.operators import origin as O
 from smolt.operators import quality as Q
 from smolt.operators import rates as R
 from smolt.operators import releases as RL
+from smolt.plans.outputs import complete_tables, made_from, note_state, note_writing, write_report_table, year_folder
 from smolt.plans.survey import CHN_TRAWL_CATS, RBT_CATS, SurveyRun
 from smolt.sources.sinks import job_folder
-from smolt.sources.tables import input_state, load_survey, stored_schema
+from smolt.sources.tables import load_survey, stored_schema
 
 FIRST_REPORT_YEAR = 2000
+# Years whose folders are written at a time; their tables are small, so one write leaves most cores idle.
+YEARS_AT_A_TIME = 8
 
 
 def report_years(spark: SparkSession, first: int, last: int) -> DataFrame:
@@ -137,36 +140,52 @@ def backfill_tables(run: SurveyRun, first: int) -> dict[str, DataFrame]:
     }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def write_years(tables: dict[str, DataFrame], years: list[int], folder: str, source: str) -> dict[int, list[tuple[str, int]]]:
+    """Replaces the folder of each year by the year's part of every table; returns (table, rows) per year.
+
+    A year is noted as complete once all its tables are written.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    kept = {name: df.filter(F.col("report_year").isin(years)).persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
+    try:
+        rows = {name: {r[0]: r[1] for r in df.groupBy("report_year").count().collect()} for name, df in kept.items()}
+
+        def write(year: int) -> list[tuple[str, int]]:
+            note_writing(spark, folder, year)
+            for name, df in kept.items():
+                write_report_table(df.filter(F.col("report_year") == year).drop("report_year"), year_folder(folder, year), name)
+            counts = [(name, rows[name].get(year, 0)) for name in kept]
+            note_state(spark, folder, year, source, counts)
+            return counts
+
+        with ThreadPoolExecutor(YEARS_AT_A_TIME) as pool:
+            return dict(zip(years, pool.map(write, years)))
+    finally:
+        for df in kept.values():
+            df.unpersist()
 
 
 def report_backfill_job(
     spark: SparkSession, root: str, out_root: str | None = None, cfg: C.SurveyConfig = C.DEFAULT,
     first_year: int = FIRST_REPORT_YEAR,
 ) -> DataFrame:
-    """Writes the report tables for every report year, one partition folder per year and table.
+    """Writes the ten report tables for every report year to ``report_backfill/report_<year>/<table>``.
 
-    Years that an earlier run over the same input files recorded as complete are skipped; a year whose origin
-    counts fail the conservation check is not written. Returns (report_year,
+    Years that an earlier run over the same input files wrote completely are skipped; other folders are
+    replaced. If a year's origin counts fail the conservation check, it and the later years, whose
+    reports hold them too, are not written and the job fails after the others. Returns (report_year,
     table_name, rows) for every year and table, 0 for empty tables.
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
-    base = out_root or job_folder(spark, root)
-    inputs = input_state(spark, root)
-    folder = base.rstrip("/") + "/report_backfill"
-    done_path = f"{folder}/_completed_years"
-    all_years = list(range(first_year, cfg.report_year + 1))
-    done = set()
-    if _exists(spark, done_path):
-        done = {r[0] for r in spark.read.parquet(done_path).where(F.col("inputs") == inputs).select("report_year").distinct().collect()}
-    todo = [y for y in all_years if y not in done]
-    run = SurveyRun(load_survey(spark, root), cfg)
+    folder = (out_root or job_folder(spark, root)).rstrip("/") + "/report_backfill"
+    source = made_from(spark, root, cfg)
+    years = range(first_year, cfg.report_year + 1)
+    done = {y: counts for y in years if (counts := complete_tables(spark, folder, y, source)) is not None}
+    todo = [y for y in years if y not in done]
     halted: list[int] = []
-    try:
-        if todo:
+    if todo:
+        run = SurveyRun(load_survey(spark, root), cfg)
+        try:
             failures = O.conservation_failures(
                 run.chn_trawl_counts.unionByName(run.chn_seine_counts).withColumn("_g", F.lit(1)),
                 ("_g", "SampleID", "FieldYear", "CustomRaceGroup"), "Total_CHN",
@@ -175,40 +194,11 @@ def report_backfill_job(
             if first_bad is not None:
                 halted = [y for y in todo if y >= first_bad]
                 todo = [y for y in todo if y < first_bad]
-        if todo:
-            for name, df in backfill_tables(run, min(todo)).items():
-                (
-                    df.filter(F.col("report_year").isin(todo))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .option("header", True)
-                    .option("nullValue", "NA")
-                    .partitionBy("report_year")
-                    .csv(f"{folder}/{name}")
-                )
-            spark.createDataFrame([(y, inputs) for y in todo], "report_year int, inputs string").write.mode("append").parquet(done_path)
-    finally:
-        run.release()
+            if todo:
+                done |= write_years(backfill_tables(run, min(todo)), todo, folder, source)
+        finally:
+            run.release()
     if halted:
         raise Q.CheckFailed(f"origin counts do not add up to their totals; report years not written: {halted}")
-    parts = []
-    for name, schema in schemas.REPORT_TABLES.items():
-        path = f"{folder}/{name}"
-        if _exists(spark, path):
-            written = (
-                spark.read.schema(T.StructType(schema.fields + [T.StructField("report_year", T.IntegerType())]))
-                .option("header", True).option("nullValue", "NA").csv(path)
-            )
-            parts.append(written.groupBy("report_year").agg(F.count(F.lit(1)).alias("rows"))
-                         .withColumn("table_name", F.lit(name)))
-    grid = report_years(spark, first_year, cfg.report_year).crossJoin(
-        spark.createDataFrame([(n,) for n in schemas.REPORT_TABLES], "table_name string")
-    )
-    if not parts:
-        return grid.withColumn("rows", F.lit(0).cast("long"))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return grid.join(counts, ["report_year", "table_name"], "left").select(
-        "report_year", "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
-    )
+    rows = [(year, name, n) for year, counts in sorted(done.items()) for name, n in counts]
+    return spark.createDataFrame(rows, "report_year int, table_name string, rows bigint")

@@ -22,9 +22,10 @@ from smolt.operators import quality as Q
 from smolt.operators import releases as RL
 from smolt.operators import reports as P
 from smolt.plans.backfill import report_backfill_job
+from smolt.plans.outputs import complete_tables, made_from, note_state, note_writing, write_report_table, year_folder
 from smolt.plans.survey import SurveyRun
 from smolt.sources.sinks import job_folder, write_csv_table, write_parquet_table
-from smolt.sources.tables import input_state, load_report_exports, load_survey, read_csv, read_table, stored_schema
+from smolt.sources.tables import load_report_exports, load_survey, read_csv, read_table, stored_schema
 
 log = logging.getLogger(__name__)
 
@@ -56,33 +57,13 @@ def _out(spark: SparkSession, out_root: str | None, name: str, root: str = "") -
     return (out_root or default_out_root(spark, root)).rstrip("/") + "/" + name
 
 
-def year_folder(out_root: str, year: int) -> str:
-    return f"{out_root.rstrip('/')}/report_{year}"
-
-
-def _made_from(spark: SparkSession, root: str, cfg: C.SurveyConfig) -> str:
-    """What a report depends on: the state of its input files, and the settings."""
-    return f"{input_state(spark, root)} {cfg!r}"
-
-
-def _mark(spark: SparkSession, folder: str, cfg: C.SurveyConfig, made_from: str) -> None:
-    """Notes beside a year's report what it was made from; written last, so a half-written report never has it."""
-    spark.createDataFrame([(made_from,)], "made_from string").write.mode("overwrite").parquet(f"{folder}/state_{cfg.report_year}")
-
-
-def _is_current(spark: SparkSession, folder: str, cfg: C.SurveyConfig, made_from: str) -> bool:
-    path = f"{folder}/state_{cfg.report_year}"
-    return _exists(spark, f"{path}/_SUCCESS") and [r[0] for r in spark.read.parquet(path).collect()] == [made_from]
-
-
 def write_report_tables(run: SurveyRun, folder: str) -> list[tuple[str, int]]:
     """Writes the ten report tables as headed CSV (nulls as NA)."""
     spark = run.t.samples.sparkSession
     counts = []
     for name, df in run.report_tables().items():
-        path = f"{folder}/{name}"
-        write_csv_table(df, path, single_file=name not in ("CHN_Chipps_FL", "RBT_Chipps_FL"))
-        written = read_csv(spark, path, schemas.REPORT_TABLES[name], null_value="NA")
+        write_report_table(df, folder, name)
+        written = read_csv(spark, f"{folder}/{name}", schemas.REPORT_TABLES[name], null_value="NA")
         counts.append((name, written.count()))
     return counts
 
@@ -96,14 +77,14 @@ def report_tables_job(
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
     folder = _out(spark, out_root, "report_tables", root)
-    made_from = _made_from(spark, root, cfg)
+    source = made_from(spark, root, cfg)
     run = SurveyRun(load_survey(spark, root), cfg)
     try:
         Q.require_empty(run.conservation_check(), "origin counts do not add up to their totals")
-        _mark(spark, folder, cfg, "in writing")
+        note_writing(spark, folder, cfg.report_year)
         write_parquet_table(run.uncounted_steelhead(), f"{folder}/uncounted_steelhead_{cfg.report_year}")
         counts = write_report_tables(run, year_folder(folder, cfg.report_year))
-        _mark(spark, folder, cfg, made_from)
+        note_state(spark, folder, cfg.report_year, source, counts)
     finally:
         run.release()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
@@ -203,7 +184,7 @@ def figure_series_job(
     """
     tables_root = _out(spark, out_root, "report_tables", root)
     folder = year_folder(tables_root, cfg.report_year)
-    if not _is_current(spark, tables_root, cfg, _made_from(spark, root, cfg)):
+    if complete_tables(spark, tables_root, cfg.report_year, made_from(spark, root, cfg)) is None:
         report_tables_job(spark, root, out_root, cfg)
     tables = read_report_tables(spark, folder)
     monthly = {n: tables[n] for n in MONTHLY_TABLES}
@@ -235,10 +216,3 @@ def ingest_net_samples(
     write_parquet_table(E.valid_samples(samples, stations, cfg), f"{folder}/effort")
     write_parquet_table(E.quarantine(samples, cfg), f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/effort")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))

@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from frames import mismatches, spark_rows
 from pyspark.sql import functions as F
 
 from smolt import config as C
@@ -94,15 +95,20 @@ def test_catch_stream_survives_a_restart(spark, small, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_backfill_years_match_single_year_reports(spark, small, scratch):
-    out = f"{scratch}/backfill"
-    rows = _counts(jobs.report_backfill_job(spark, small, out_root=out, first_year=2023))
-    again = _counts(jobs.report_backfill_job(spark, small, out_root=out, first_year=2023))
-    assert rows == again
-    for year in (2023, 2024):
-        single = _counts(jobs.report_tables_job(spark, small, out_root=f"{scratch}/single_{year}",
-                                                cfg=C.DEFAULT.for_year(year)))
-        assert {name: n for (y, name), n in rows.items() if y == year} == {name[0]: n for name, n in single.items()}
+def test_backfill_years_equal_single_year_reports(spark, small, scratch):
+    """Values of an early year, in a folder with the ten tables of that year alone; a second run skips what is complete."""
+    out, cfg = f"{scratch}/backfill", C.DEFAULT.for_year(2008)
+    rows = _counts(jobs.report_backfill_job(spark, small, out_root=out, cfg=cfg, first_year=2006))
+    folder = f"{out}/report_backfill/report_2007"
+    single = _counts(jobs.report_tables_job(spark, small, out_root=f"{scratch}/single", cfg=C.DEFAULT.for_year(2007)))
+    assert {name: n for (y, name), n in rows.items() if y == 2007} == {name: n for (name,), n in single.items()}
+    expected = jobs.read_report_tables(spark, f"{scratch}/single/report_tables/report_2007")
+    for name, table in jobs.read_report_tables(spark, folder).items():
+        assert not mismatches(spark_rows(table), spark_rows(expected[name])), name
+    assert sorted(os.listdir(folder)) == sorted(expected) and len(rows) == 30
+    written = {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{out}/report_backfill/*/*/part-*")}
+    assert _counts(jobs.report_backfill_job(spark, small, out_root=out, cfg=cfg, first_year=2006)) == rows
+    assert written == {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{out}/report_backfill/*/*/part-*")}
 
 
 def test_catch_stream_reads_a_folder_of_part_files(spark, small, scratch):
