@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smolt import config as C
-from smolt.sources.sinks import write_csv_table
+from smolt.sources.sinks import path_exists, write_csv_table
 from smolt.sources.tables import input_state
 
 #: Report tables with a row for each fish; all others are bounded by sites x months x categories.
@@ -14,11 +14,6 @@ FISH_TABLES = ("CHN_Chipps_FL", "RBT_Chipps_FL")
 STATE = "made_from string, table_name string, rows bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def year_folder(out_root: str, year: int) -> str:
     return f"{out_root.rstrip('/')}/report_{year}"
 

@@ -110,24 +110,30 @@ def read_jdbc(
     return reader.load()
 
 
-def input_state(spark: SparkSession, root: str) -> str:
-    """A digest of the folder's full path and of the names, sizes and times of the input tables' files.
+def file_states(spark: SparkSession, root: str, name: str) -> list[tuple[str, int, int]]:
+    """(path, size, time of change) of each data file of an input table, in order of path; none if it is absent."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(root, name, "parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
+def input_state(spark: SparkSession, root: str, names: tuple[str, ...] = tuple(sorted(schemas.INPUTS))) -> str:
+    """A digest of the folder's full path and of the names, sizes and times of the files of the named input tables.
 
     It changes whenever an input changes, so results kept under it are never taken for those of other data.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(root)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     seen = [fs.makeQualified(folder).toString()]
-    for name in sorted(schemas.INPUTS):
-        path = jvm.org.apache.hadoop.fs.Path(_path(root, name, "parquet"))
-        if fs.exists(path):
-            files = fs.listFiles(path, True)
-            own = []
-            while files.hasNext():
-                file = files.next()
-                own.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-            seen += sorted(own)
+    for name in names:
+        seen += [f"{path} {size} {changed}" for path, size, changed in file_states(spark, root, name)]
     return hashlib.sha256("\n".join(seen).encode()).hexdigest()
 
 

@@ -10,6 +10,10 @@ The result table is versioned by batch id: batch ``b`` reads version ``b - 1``,
 replaces the keys the batch changed and writes version ``b``. A batch replayed
 after a failure rewrites the same version with the same content. Readers take
 the newest complete version.
+
+Progress belongs to the files it was made from: the stream goes on while catch
+files are only added, and starts anew, in a folder of its own, when a file it has
+read is changed or gone, or when samples, stations, corrections or settings change.
 """
 
 from __future__ import annotations
@@ -25,10 +29,13 @@ from smolt.operators import catch as K
 from smolt.operators import effort as E
 from smolt.operators import origin as O
 from smolt.operators import rates as R
-from smolt.sources.sinks import job_folder
-from smolt.sources.tables import read_table
+from smolt.sources.sinks import job_folder, path_exists
+from smolt.sources.tables import file_states, input_state, read_table
 
 KEYS = list(K.CATCH_KEYS)
+# Tables that every batch is joined to.
+STATIC_TABLES = ("corrected_tags", "net_samples", "survey_stations")
+READ_FILES = "run int, others string, path string, size long, changed long"
 
 
 def catch_stream(spark: SparkSession, folder: str, file_name: str = "fish_catch.parque[t]",
@@ -119,11 +126,12 @@ def run_catch_stream(
     stream: DataFrame,
     state_dir: str,
     cfg: C.SurveyConfig = C.DEFAULT,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
+    on_batch: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> str:
     """Consumes every available file of ``stream`` into the keyed clean-catch table under ``state_dir``.
 
-    Returns the path of the result table's newest version.
+    ``on_batch`` gets the whole table and the changed rows after each batch. Returns
+    the path of the result table's newest version.
     """
     samples = read_table(spark, root, "net_samples")
     stations = read_table(spark, root, "survey_stations")
@@ -142,7 +150,7 @@ def run_catch_stream(
         out = _version(table, batch_id + 1)
         kept.unionByName(changed).write.mode("overwrite").parquet(out)
         if on_batch is not None:
-            on_batch(spark.read.parquet(out), batch_id)
+            on_batch(spark.read.parquet(out), changed)
 
     query = (
         _partial_sums(stream_clean_rows(stream, valid, cfg.cutover))
@@ -156,24 +164,43 @@ def run_catch_stream(
     return latest_version(spark, table)
 
 
-def _state_dir(spark: SparkSession, root: str, out_root: str | None, name: str) -> str:
-    base = out_root or job_folder(spark, root)
-    return f"{base.rstrip('/')}/{name}"
+def state_folder(spark: SparkSession, root: str, out_root: str | None, name: str, cfg: C.SurveyConfig) -> str:
+    """Folder with the progress of stream ``name`` over the files now in ``root``.
+
+    It is that of the last run if all catch files known to it are unchanged and so
+    are the other tables and settings, else a new one. The files are noted before
+    they are read, so a stop at any time leaves no file that was read but not noted.
+    """
+    base = f"{(out_root or job_folder(spark, root)).rstrip('/')}/{name}"
+    files = file_states(spark, root, "fish_catch")
+    others = f"{input_state(spark, root, STATIC_TABLES)} {cfg!r}"
+    run = 0
+    if path_exists(spark, f"{base}/read_files/_SUCCESS"):
+        known = spark.read.schema(READ_FILES).parquet(f"{base}/read_files").collect()
+        same = all(r.others == others and (r.path is None or (r.path, r.size, r.changed) in set(files)) for r in known)
+        run = known[0].run + (not same)
+    noted = [(run, others, *file) for file in files] or [(run, others, None, None, None)]
+    spark.createDataFrame(noted, READ_FILES).write.mode("overwrite").parquet(f"{base}/read_files")
+    return f"{base}/run={run}"
 
 
 def ingest_catch_stream(
     spark: SparkSession, root: str, out_root: str | None = None, cfg: C.SurveyConfig = C.DEFAULT
 ) -> DataFrame:
     """Streams the catch files of ``root`` into the cleaned, summed salmon catch table and returns it."""
-    state = _state_dir(spark, root, out_root, "catch_stream")
+    state = state_folder(spark, root, out_root, "catch_stream", cfg)
     path = run_catch_stream(spark, root, catch_stream(spark, root), state, cfg)
     return spark.read.parquet(path)
 
 
-def steelhead_trawl_annual_from(clean: DataFrame, trawl: DataFrame) -> DataFrame:
-    """Steelhead trawl annual means from a cleaned catch table."""
+def steelhead_trawl_annual_from(
+    clean: DataFrame, trawl: DataFrame, origins: list[str], years: list[int] | None = None
+) -> DataFrame:
+    """Steelhead trawl annual means of the given field years, or of all, from a cleaned catch table."""
+    if years is not None:
+        trawl = trawl.filter(F.col("FieldYear").isin(years))
     counts = O.steelhead_origin_counts(clean, trawl)
-    domain = R.category_domain(counts, trawl)
+    domain = clean.sparkSession.createDataFrame([(o,) for o in origins], "Origin string")
     eff = trawl.select("SampleID", "Volume", *sorted({c for lv in R.TRAWL_LEVELS for c in lv}))
     monthly = R.nested_means(eff, counts.select("SampleID", "Origin", "Count"), domain, ["Origin"], R.TRAWL_LEVELS)
     return R.annual_means(monthly.withColumn("OrganismCode", F.lit(C.STEELHEAD)),
@@ -185,28 +212,29 @@ def catch_stream_annual_means(
 ) -> DataFrame:
     """Keeps steelhead trawl annual mean CPUE current while catch rows stream in.
 
-    After each batch the field years touched by the batch are rewritten in the
-    result table (partitioned by FieldYear); when the origin domain changes,
-    every year is rewritten.
+    After each batch the field years whose steelhead catch it changed are rewritten
+    in the result table (partitioned by FieldYear). All years are written at first,
+    and again when an origin is seen for the first time, as each year has a row for it.
     """
-    state = _state_dir(spark, root, out_root, "catch_stream_annual")
+    state = state_folder(spark, root, out_root, "catch_stream_annual", cfg)
     result = f"{state}/steelhead_trawl_annual_means"
     trawl = E.trawl_effort(E.valid_samples(read_table(spark, root, "net_samples"),
                                            read_table(spark, root, "survey_stations"), cfg))
 
-    def refresh(clean: DataFrame, batch_id: int) -> None:
-        years = (
-            clean.filter(F.col("OrganismCode") == C.STEELHEAD)
-            .join(trawl.select("SampleID", "FieldYear"), "SampleID")
-            .select("FieldYear").distinct()
-        )
-        annual = steelhead_trawl_annual_from(clean, trawl).join(F.broadcast(years), "FieldYear", "left_semi")
-        (annual.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("FieldYear").parquet(result))
+    def refresh(clean: DataFrame, changed: DataFrame | None = None) -> None:
+        origins = sorted(r[0] for r in R.category_domain(O.steelhead_origin_counts(clean, trawl), trawl).collect())
+        years = None
+        if changed is not None and path_exists(spark, f"{result}/_SUCCESS"):
+            known = sorted(r[0] for r in spark.read.parquet(result).select("Origin").distinct().collect())
+            if known == origins:
+                rows = changed.filter(F.col("OrganismCode") == C.STEELHEAD).select("SampleID")
+                touched = trawl.join(rows, "SampleID", "left_semi").select("FieldYear").distinct()
+                years = [r[0] for r in touched.collect()]
+        if years != []:
+            (steelhead_trawl_annual_from(clean, trawl, origins, years)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FieldYear").parquet(result))
 
     path = run_catch_stream(spark, root, catch_stream(spark, root), state, cfg, on_batch=refresh)
-    if path is not None:
-        # Years without steelhead catch still have zero means: write the full table once at the end.
-        full = steelhead_trawl_annual_from(spark.read.parquet(path), trawl)
-        full.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FieldYear").parquet(result)
+    if not path_exists(spark, f"{result}/_SUCCESS"):
+        refresh(spark.read.parquet(path))
     return spark.read.parquet(result).select("FieldYear", "description", "OrganismCode", "Origin", "AvgCPUE")

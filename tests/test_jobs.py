@@ -17,6 +17,9 @@ from smolt.plans import queries as q
 from smolt.streaming import catch_stream as S
 
 
+TABLES = ("fish_catch", "net_samples", "survey_stations", "corrected_tags", "tag_reads", "hatchery_releases", "gate_log")
+
+
 def _counts(df):
     return {tuple(r[:-1]): r[-1] for r in df.collect()}
 
@@ -125,6 +128,35 @@ def test_catch_stream_reads_a_folder_of_part_files(spark, small, scratch):
         assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
 
 
+def test_stream_state_belongs_to_its_files(spark, small, scratch):
+    """Added catch files are read on; a changed catch file, sample table or correction table starts the stream anew."""
+    folder, out = f"{scratch}/changing", f"{scratch}/changing_out"
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in TABLES}
+    catch, later = tables.pop("fish_catch").randomSplit([0.7, 0.3], seed=5)
+
+    def put(name, df, mode="overwrite"):
+        df.coalesce(1).write.mode(mode).parquet(f"{folder}/{name}.parquet")
+
+    def result():
+        streamed, batch = S.ingest_catch_stream(spark, folder, out_root=out), q.clean_catch(spark, folder)
+        assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
+        means = S.catch_stream_annual_means(spark, folder, out_root=out)
+        assert not mismatches(spark_rows(means), spark_rows(q.steelhead_trawl_annual_means(spark, folder)))
+        return sorted(os.path.basename(path) for path in glob.glob(f"{out}/catch_stream/run=*"))
+
+    put("fish_catch", catch)
+    for name, df in tables.items():
+        put(name, df)
+    assert result() == ["run=0"]
+    put("fish_catch", later, "append")
+    assert result() == ["run=0"]
+    put("fish_catch", later)
+    assert result() == ["run=0", "run=1"]
+    put("net_samples", tables["net_samples"].filter("SampleDate < '2015-01-01'"))
+    put("corrected_tags", tables["corrected_tags"].limit(50))
+    assert result() == ["run=0", "run=1", "run=2"]
+
+
 def test_figures_follow_their_own_inputs(spark, small, scratch):
     """Two folders with the same last name, then a change of the second one's catch."""
     counts = []
