@@ -31,8 +31,6 @@ LONGEST_PREFIX = 8
 RECALL = 0.999
 #: Components are split into blocks of this many texts, or more once there are `PARTS` blocks, but never over the last.
 BLOCK, PARTS, LARGEST_BLOCK = 128, 32, 2000
-#: Signature values compared before runs are; unlike pairs are left out if fewer than these agree.
-COMPARED, LEAST_EQUAL = 64, 34
 
 SIGNED = "doc_id long, text_key long, size long, runs binary, prefixes array<long>"
 
@@ -166,12 +164,6 @@ def verify(runs: list[np.ndarray], copies: np.ndarray, part: np.ndarray) -> tupl
     rows, columns = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
     small, large = np.minimum.outer(sizes[rows], sizes[columns]), np.maximum.outer(sizes[rows], sizes[columns])
     likely = SIMILARITY[1] * small >= SIMILARITY[0] * large
-    if len(runs) > 50:
-        values = signatures(np.concatenate(runs), sizes, COMPARED)
-        equal = np.zeros(likely.shape, np.uint8)
-        for i in range(COMPARED):
-            equal += values[rows, i][:, None] == values[columns, i][None, :]
-        likely &= equal >= LEAST_EQUAL
     shared = shared_runs(runs, rows, columns, likely)
     linked = likely & (SIMILARITY[1] * shared >= SIMILARITY[0] * (small + large - shared))
     linked &= rows[:, None] != columns[None, :]

@@ -72,7 +72,7 @@ def test_large_groups_are_verified_alike():
     links, _ = near_copies.verify(runs, np.ones(90, np.int64), np.zeros(90, np.int64))
     sets = [set(x.tolist()) for x in runs]
     exact = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 for a in sets]
-    assert np.abs(links - exact).max() <= 1 and sum(exact) > 200
+    assert links.tolist() == exact and sum(exact) > 200
 
 
 def test_no_rows(spark):
