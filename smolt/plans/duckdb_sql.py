@@ -912,6 +912,33 @@ FROM half i JOIN half o ON i.TagCode = o.TagCode AND i.FieldYear = o.FieldYear
 WHERE i.description <> 'Chipps Island' AND o.description = 'Chipps Island'
 """
 
+GATE_PASSAGE_SQL = _ALL_CTES.rstrip() + """,
+gate_days AS (
+  SELECT d AS SampleDate, min(Status) AS gate
+  FROM (SELECT CAST(try_strptime(Date, '%m/%d/%Y') AS DATE) AS d, Status FROM gate_log
+        WHERE regexp_full_match(Date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND Status IN ('open', 'closed'))
+  WHERE d IS NOT NULL GROUP BY d HAVING count(DISTINCT Status) = 1
+),
+all_cpue AS (
+  SELECT SampleID, description AS Location, StationCode, Volume, 'CHN_' || CustomRaceGroup AS Species, CPUE FROM chn_trawl_cpue
+  UNION ALL SELECT SampleID, description, StationCode, Volume, 'RBT', CPUE FROM rbt_trawl_cpue
+  UNION ALL SELECT SampleID, 'region_' || RegionCode, StationCode, Volume, 'CHN_' || CustomRaceGroup, CPUE FROM chn_seine_cpue
+  UNION ALL SELECT SampleID, 'region_' || RegionCode, StationCode, Volume, 'RBT', CPUE FROM rbt_seine_cpue
+),
+sample_rates AS (
+  SELECT SampleID, Location, StationCode, Species, sum(coalesce(CPUE, 0)) AS rate FROM all_cpue WHERE Volume <> 0 GROUP BY ALL
+),
+station_rates AS (
+  SELECT SampleDate, Location, r.StationCode, Species, avg(rate) AS rate
+  FROM sample_rates r JOIN valid_samples v ON r.SampleID = v.SampleID GROUP BY ALL
+),
+daily_rates AS (SELECT SampleDate, Location, Species, avg(rate) AS rate FROM station_rates GROUP BY ALL)
+SELECT Location, Species, strftime(d.SampleDate, '%b') AS MONTH, count(*) FILTER (gate = 'open') AS open_days,
+  count(*) FILTER (gate = 'closed') AS closed_days, avg(rate) FILTER (gate = 'open') AS open_rate,
+  avg(rate) FILTER (gate = 'closed') AS closed_rate
+FROM daily_rates d JOIN gate_days g ON d.SampleDate = g.SampleDate GROUP BY ALL
+"""
+
 # Without a cutover inside the sampled time no catch is replaced by corrections.
 _AS_RECORDED = COMBINED_ANNUAL_REPORT_SQL.replace(f"DATE '{_CUTOVER}'", "DATE '1900-01-01'")
 CORRECTION_IMPACT_SQL = f"""

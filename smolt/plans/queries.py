@@ -242,6 +242,11 @@ def passage_timing(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAU
     return run_for(spark, root, cfg).passage_timing()
 
 
+def gate_passage(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Mean daily catch rates with the channel gate open and closed, per location, species and calendar month."""
+    return run_for(spark, root, cfg).gate_passage()
+
+
 def hatchery_recoveries(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     """Marked fish released under every tag code, and what was caught of them again."""
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))

@@ -18,6 +18,7 @@ from smolt import config as C
 from smolt.functions import lookup
 from smolt.operators import catch as K
 from smolt.operators import effort as E
+from smolt.operators import gates as G
 from smolt.operators import lengths as L
 from smolt.operators import origin as O
 from smolt.operators import quality as Q
@@ -263,12 +264,31 @@ class SurveyRun:
     # ---- run timing and recoveries --------------------------------------------
     def passage_timing(self) -> DataFrame:
         """Dates by which shares of each field year's trawl catch rate had passed a site, per species and race group."""
+        return TM.passage_timing(self.trawl, *self._trawl_species())
+
+    @staticmethod
+    def _species(chn_counts, rbt_counts, chn_domain, rbt_domain) -> tuple[DataFrame, DataFrame]:
+        """Fish of each sample per species and race group, over all origins, and the species of the gear's reports."""
         chinook = F.concat(F.lit("CHN_"), F.col("CustomRaceGroup")).alias("Species")
         steelhead = F.lit(C.STEELHEAD).alias("Species")
-        cells = self.chn_trawl_counts.filter(F.col("CustomRaceGroup").isNotNull()).select("SampleID", chinook, "Count")
-        cells = cells.unionByName(self.rbt_trawl_counts.select("SampleID", steelhead, "Count"))
-        species = self.chn_trawl_domain.select(chinook).unionByName(self.rbt_trawl_domain.select(steelhead)).distinct()
-        return TM.passage_timing(self.trawl, cells.groupBy("SampleID", "Species").agg(F.sum("Count").alias("Count")), species)
+        cells = chn_counts.filter(F.col("CustomRaceGroup").isNotNull()).select("SampleID", chinook, "Count")
+        cells = cells.unionByName(rbt_counts.select("SampleID", steelhead, "Count"))
+        species = chn_domain.select(chinook).unionByName(rbt_domain.select(steelhead)).distinct()
+        return cells.groupBy("SampleID", "Species").agg(F.sum("Count").alias("Count")), species
+
+    def _trawl_species(self) -> tuple[DataFrame, DataFrame]:
+        return self._species(self.chn_trawl_counts, self.rbt_trawl_counts, self.chn_trawl_domain, self.rbt_trawl_domain)
+
+    def _seine_species(self) -> tuple[DataFrame, DataFrame]:
+        return self._species(self.chn_seine_counts, self.rbt_seine_counts, self.chn_seine_domain, self.rbt_seine_domain)
+
+    def gate_passage(self) -> DataFrame:
+        """Catch rates on days with the channel gate open and closed, for trawl sites and seine regions."""
+        cols = ("SampleID", "SampleDate", "StationCode", "Volume")
+        trawl = self.trawl.select(*cols, F.col("description").alias("Location"))
+        seine = self.seine.select(*cols, E.region_location().alias("Location"))
+        return G.gate_passage(trawl, *self._trawl_species(), self.t.gate_log).unionByName(
+            G.gate_passage(seine, *self._seine_species(), self.t.gate_log))
 
     def release_recoveries(self) -> DataFrame:
         return RC.release_recoveries(self.t.releases, self.clean, self.valid)

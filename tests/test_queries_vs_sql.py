@@ -81,6 +81,7 @@ CASES = {
     "hatchery_recoveries": (q.hatchery_recoveries, D.HATCHERY_RECOVERIES_SQL),
     "passage_timing": (q.passage_timing, D.PASSAGE_TIMING_SQL),
     "delta_transit": (q.delta_transit, D.DELTA_TRANSIT_SQL),
+    "gate_passage": (q.gate_passage, D.GATE_PASSAGE_SQL),
     "length_race_accuracy": (q.length_race_accuracy, D.LENGTH_RACE_ACCURACY_SQL),
     "correction_impact_job": (jobs.correction_impact_job, D.CORRECTION_IMPACT_SQL),
 }
@@ -93,7 +94,7 @@ ODD_CASES = (
     "index_origin_counts", "chinook_trawl_sample_cpue", "chinook_seine_monthly_means", "annual_index",
     "steelhead_chipps_lengths", "reconcile_totals", "code_value_counts", "duplicate_tag_audit",
     "conservation_check", "index_conservation_check", "sample_quarantine", "seine_outliers", "gate_status_counts", "gate_closure_percent", "orphan_catch_rows",
-    "sorted_length_frequency", "hatchery_recoveries", "passage_timing", "delta_transit", "length_race_accuracy",
+    "sorted_length_frequency", "hatchery_recoveries", "passage_timing", "delta_transit", "length_race_accuracy", "gate_passage",
     "correction_impact_job",
 )
 

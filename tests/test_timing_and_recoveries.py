@@ -11,6 +11,7 @@ from survey_tables import release
 
 from smolt import schemas
 from smolt.functions import parse_release_date
+from smolt.operators.gates import gate_passage
 from smolt.operators.ordering import numbered
 from smolt.operators.recoveries import length_race_accuracy, release_recoveries
 from smolt.operators.timing import delta_transit, passage_timing
@@ -105,3 +106,17 @@ def test_races_by_length_of_known_runs(spark):
              (1, "CHN", "Marked", "03", "Fall", 9), (1, "RBT", "Marked", "01", "Fall", 9), (1, "CHN", "Marked", "04", "Winter", None)]
     found = length_race_accuracy(spark.createDataFrame(rows, schemas.RELEASES), spark.createDataFrame(catch, CLEAN))
     assert sorted(map(tuple, found.collect()), key=str) == [("Fall", "Fall", 6, 0.75), ("Fall", None, 2, 0.25), ("Winter", "Winter", 0, None)]
+
+
+def test_rates_by_state_of_the_gate(spark):
+    """A day logged twice alike counts once; days logged both ways or not at all are left out."""
+    log = [("3/1/2019", "open"), ("3/1/2019", "open"), ("3/2/2019", "closed"), ("3/2/2019", "Closed"), ("3/3/2019", "open"),
+           ("3/3/2019", "closed"), ("03/04/2020", "open"), ("bad", "open"), (None, "open"), ("4/1/2019", None)]
+    dates = {1: "2019-03-01", 2: "2019-03-01", 3: "2019-03-02", 4: "2019-03-03", 5: "2020-03-04", 6: "2019-04-01", 7: "2019-03-01"}
+    samples = [(i, day(date), "Site", "S2" if i == 2 else "S1", 0.0 if i == 7 else 10.0) for i, date in dates.items()]
+    fish = [(1, "RBT", 40), (3, "RBT", 10), (4, "RBT", 90), (7, "RBT", 5)]
+    found = gate_passage(
+        spark.createDataFrame(samples, "SampleID long, SampleDate date, Location string, StationCode string, Volume double"),
+        spark.createDataFrame(fish, "SampleID long, Species string, Count long"),
+        spark.createDataFrame([("RBT",), ("CHN_Fall",)], "Species string"), spark.createDataFrame(log, schemas.GATE_LOG))
+    assert sorted(map(tuple, found.collect())) == [("Site", "CHN_Fall", "Mar", 2, 1, 0.0, 0.0), ("Site", "RBT", "Mar", 2, 1, 1.0, 1.0)]
