@@ -33,9 +33,9 @@ SAMPLE_NUMBERS = 1 << 20
 #: Bits of a code that one rotation gives at most, and rounds in which it is learned.
 AXES, ROUNDS = 64, 30
 #: Most tables. Chunks get shorter, and buckets larger, if more would be needed.
-TABLES = 32
+TABLES = 40
 #: Bits of a chunk beyond those that number the vectors of a label; each halves the chance meetings.
-SPARE_BITS = 3
+SPARE_BITS = 6
 #: Vectors in a block of a large bucket.
 BLOCK = 1000
 
