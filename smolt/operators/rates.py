@@ -97,11 +97,13 @@ def sample_cpue(
     is joined to the sample before the grid is made, so no grid row is shuffled.
     """
     cats = list(cats)
-    entry = F.struct(F.struct(*cats).alias("key"), F.col("Count").alias("value"))
-    found = counts.groupBy("SampleID").agg(F.map_from_entries(F.collect_list(entry)).alias("_counts"))
-    grid = effort.select(*effort_cols).join(found, "SampleID", "left").crossJoin(F.broadcast(domain.select(*cats)))
-    count = F.coalesce(F.try_element_at("_counts", F.struct(*cats)), F.lit(0)).cast("long")
-    return grid.withColumn("Count", count).drop("_counts").withColumn("CPUE", ieee_divide("Count", "Volume"))
+    # Texts are found faster in a map than structs; categories of the domain are never null.
+    key = F.concat_ws("\n", *cats).alias("_key")
+    found = counts.dropna(subset=cats).groupBy("SampleID").agg(
+        F.map_from_entries(F.collect_list(F.struct(key, "Count"))).alias("_counts"))
+    grid = effort.select(*effort_cols).join(found, "SampleID", "left").crossJoin(F.broadcast(domain.select(*cats, key)))
+    count = F.coalesce(F.try_element_at("_counts", F.col("_key")), F.lit(0)).cast("long")
+    return grid.withColumn("Count", count).drop("_counts", "_key").withColumn("CPUE", ieee_divide("Count", "Volume"))
 
 
 def _level_counts(effort: DataFrame, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
