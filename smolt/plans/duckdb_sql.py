@@ -945,3 +945,32 @@ CORRECTION_IMPACT_SQL = f"""
 SELECT FieldYear, Location, Species, Origin, r.AvgCPUE AS RecordedCPUE, c.AvgCPUE AS CorrectedCPUE
 FROM ({_AS_RECORDED}) r FULL JOIN ({COMBINED_ANNUAL_REPORT_SQL}) c USING (FieldYear, Location, Species, Origin)
 """
+
+
+def _spread(levels: str, month: str, location: str, species: str, cats: str) -> str:
+    """The number, mean and variance of the values below each month, from the last level but one of the nested means."""
+    return f"""
+  SELECT FieldYear, MONTH, {location} AS Location, {species} AS Species, Origin, count(v) AS n, avg(v) AS rate,
+    bool_or(isinf(v)) AS endless, CASE WHEN NOT bool_or(isinf(v)) THEN var_samp(CASE WHEN isinf(v) THEN NULL ELSE v END) END AS variance
+  FROM {levels} WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY FieldYear, MONTH, {month}, {cats}"""
+
+
+_REGION, _RACES = "'region_' || CAST(RegionCode AS VARCHAR)", "'CHN_' || CustomRaceGroup"
+ANNUAL_RATE_PRECISION_SQL = _ALL_CTES.rstrip() + f""",
+spread AS ({" UNION ALL ".join([
+    _spread("chn_trawl_monthly_all_l1", "description", "description", _RACES, "CustomRaceGroup, Origin"),
+    _spread("chn_seine_monthly_all_l0", "RegionCode", _REGION, _RACES, "CustomRaceGroup, Origin"),
+    _spread("rbt_trawl_monthly_all_l1", "description", "description", "'RBT'", "Origin"),
+    _spread("rbt_seine_monthly_all_l0", "RegionCode", _REGION, "'RBT'", "Origin"),
+])}
+),
+months AS (
+  SELECT *, avg(variance) OVER (PARTITION BY FieldYear, Location, Species, Origin) AS typical FROM spread
+)
+SELECT r.FieldYear, r.Location, r.Species, r.Origin, any_value(r.AvgCPUE) AS AvgCPUE,
+  CASE WHEN NOT bool_or(endless) AND count(typical) > 0 THEN sqrt(sum(coalesce(variance, typical) / n)) / count(*) END AS StandardError,
+  count(*) AS months, count(*) FILTER (n = 1) AS single_months
+FROM combined_annual r JOIN months m
+  ON r.FieldYear = m.FieldYear AND r.Location = m.Location AND r.Species = m.Species AND r.Origin = m.Origin
+GROUP BY r.FieldYear, r.Location, r.Species, r.Origin
+"""

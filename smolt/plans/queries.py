@@ -322,6 +322,11 @@ def uncounted_steelhead(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.
     return run_for(spark, root, cfg).uncounted_steelhead()
 
 
+def annual_rate_precision(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
+    """Every annual catch rate of the report with its standard error, to tell a change between years from sampling noise."""
+    return run_for(spark, root, cfg).annual_precision()
+
+
 # ---- checks --------------------------------------------------------------------------------
 def reconcile_totals(spark: SparkSession, root: str, cfg: C.SurveyConfig = C.DEFAULT) -> DataFrame:
     r = run_for(spark, root, cfg)

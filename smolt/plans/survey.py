@@ -8,7 +8,7 @@ tables can persist or checkpoint the shared parts once.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from smolt.operators import effort as E
 from smolt.operators import gates as G
 from smolt.operators import lengths as L
 from smolt.operators import origin as O
+from smolt.operators import precision as PR
 from smolt.operators import quality as Q
 from smolt.operators import rates as R
 from smolt.operators import recoveries as RC
@@ -354,6 +355,23 @@ class SurveyRun:
         return P.combine_reports(self.chinook_trawl_annual(), self.chinook_seine_annual(),
                                  self.steelhead_trawl_annual(), self.steelhead_seine_annual(), with_month=False)
 
+    def annual_precision(self) -> DataFrame:
+        """The combined annual rates with their standard errors."""
+        site, region = F.col("description"), E.region_location()
+        chinook, steelhead = F.concat(F.lit("CHN_"), F.col("CustomRaceGroup")), F.lit(C.STEELHEAD)
+        series = (
+            (self.trawl, self.chn_trawl_counts, self.chn_trawl_domain, CHN_TRAWL_CATS, R.TRAWL_LEVELS, site, chinook),
+            (self.seine, self.chn_seine_counts, self.chn_seine_domain, CHN_TRAWL_CATS, R.SEINE_LEVELS, region, chinook),
+            (self.trawl, self.rbt_trawl_counts, self.rbt_trawl_domain, RBT_CATS, R.TRAWL_LEVELS, site, steelhead),
+            (self.seine, self.rbt_seine_counts, self.rbt_seine_domain, RBT_CATS, R.SEINE_LEVELS, region, steelhead),
+        )
+        months = [
+            PR.monthly_spread(effort, counts.dropna(subset=list(cats)), domain, cats, levels).select(
+                "FieldYear", location.alias("Location"), species.alias("Species"), "Origin", "n", "mean", "variance")
+            for effort, counts, domain, cats, levels, location, species in series
+        ]
+        return PR.annual_precision(reduce(DataFrame.unionByName, months), ("FieldYear", "Location", "Species", "Origin"))
+
     def report_tables(self) -> dict[str, DataFrame]:
         """The ten report tables in publishing order."""
         y = self.cfg.report_year

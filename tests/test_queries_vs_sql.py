@@ -83,6 +83,7 @@ CASES = {
     "delta_transit": (q.delta_transit, D.DELTA_TRANSIT_SQL),
     "gate_passage": (q.gate_passage, D.GATE_PASSAGE_SQL),
     "length_race_accuracy": (q.length_race_accuracy, D.LENGTH_RACE_ACCURACY_SQL),
+    "annual_rate_precision": (q.annual_rate_precision, D.ANNUAL_RATE_PRECISION_SQL),
     "correction_impact_job": (jobs.correction_impact_job, D.CORRECTION_IMPACT_SQL),
 }
 
@@ -95,7 +96,7 @@ ODD_CASES = (
     "steelhead_chipps_lengths", "reconcile_totals", "code_value_counts", "duplicate_tag_audit",
     "conservation_check", "index_conservation_check", "sample_quarantine", "seine_outliers", "gate_status_counts", "gate_closure_percent", "orphan_catch_rows",
     "sorted_length_frequency", "hatchery_recoveries", "passage_timing", "delta_transit", "length_race_accuracy", "gate_passage",
-    "correction_impact_job",
+    "correction_impact_job", "annual_rate_precision",
 )
 
 
