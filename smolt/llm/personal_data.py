@@ -42,6 +42,8 @@ GROUPS = (
     r"(?<![A-Za-z0-9.,+-])(?<![0-9]\x20)(?:\([0-9]{1,5}\)[\x20\xA0./-]?)?[0-9]{1,8}+"
     r"(?:(?:[\x20\xA0./-]?\([0-9]{1,5}\)[\x20\xA0./-]?|[\x20\xA0./-])[0-9]{1,8}+){0,12}+(?![A-Za-z0-9@:]|\x20[0-9])"
 )
+#: The site and path of a web address. Long paths look like keys, but name public pages; values after its ? are looked at.
+ADDRESS = r"(?<=://)[^\s?#<>\x22\x27]++"
 ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 #: What stands before a value: a key word and a sign, or a key word alone if the value has a digit.
 LEAD = (
@@ -81,33 +83,74 @@ def sql_text(value: str) -> str:
     return "r'" + value + "'"
 
 
-def spans(text: str, pattern: str, kind: str, source: str | None = None) -> str:
-    """SQL for the matches of a pattern in a column as (kind, start, stop, match, before, after), by code points.
+SPAN = "struct<kind:string,start:int,stop:int,match:string,before:string,after:string>"
+NONE = f"cast(array() as array<{SPAN}>)"
+#: Running values are made for this many items at a time, as every value added to an array copies it.
+SLICE = 256
 
-    `source` is a column of the same length that is searched in place of `text`.
-    """
-    found, gaps = f"regexp_extract_all({source or text}, {sql_text(pattern)}, 0)", f"split({source or text}, {sql_text(pattern)}, -1)"
+
+def once(value: str, name: str, result: str) -> str:
+    """SQL for `result`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def running_sums(counts: str) -> str:
+    """SQL for the sums of an array of whole numbers up to each of them."""
+    slices, own = f"sequence(0, (size({counts}) - 1) div {SLICE})", f"slice({counts}, {SLICE} * k + 1, {SLICE})"
+    before = f"aggregate({slices}, array(0), (sums, k) -> sums || array(sums[k] + aggregate({own}, 0, (a, b) -> a + b)))"
+    sums = f"aggregate({own}, array(before[k]), (sums, n) -> sums || array(sums[size(sums) - 1] + n))"
+    return once(before, "before", f"flatten(transform({slices}, k -> slice({sums}, 2, {SLICE})))")
+
+
+def spans(text: str, pattern: str, kind: str) -> str:
+    """SQL for the matches of a pattern in a column as (kind, start, stop, match, before, after), by code points."""
+    found, gaps = (f"{call}({text}, {sql_text(pattern)}, {last})" for call, last in (("regexp_extract_all", 0), ("split", -1)))
+    span = f"""named_struct('kind', '{kind}', 'start', stops[i] - length(m), 'stop', stops[i], 'match', m, 'before', right(p.g[i], 24),
+        'after', left(if(p.g[i + 1] = '' and i + 1 < size(p.m), get(p.m, i + 1), p.g[i + 1]), 1))"""
     # Matches and the text between them, by turns, give every match's place.
-    return f"""aggregate(zip_with({found}, {gaps}, (m, g) -> named_struct('m', m, 'g', g)),
-        named_struct('at', 0, 'spans', cast(array() as array<struct<kind:string,start:int,stop:int,match:string,before:string,after:string>>)),
-        (s, x) -> if(x.m is null, s, named_struct('at', s.at + length(x.g) + length(x.m), 'spans', s.spans || array(named_struct(
-            'kind', '{kind}', 'start', s.at + length(x.g), 'stop', s.at + length(x.g) + length(x.m), 'match', x.m,
-            'before', right(x.g, 24), 'after', substring({text}, s.at + length(x.g) + length(x.m) + 1, 1))))),
-        s -> s.spans)"""
+    stops = once("transform(p.m, (m, i) -> length(p.g[i]) + length(m))", "lengths", running_sums("lengths"))
+    whole = f"if(size(p.m) = 0, {NONE}, {once(stops, 'stops', f'transform(p.m, (m, i) -> {span})')})"
+    return once(f"named_struct('m', {found}, 'g', {gaps})", "p", whole)
+
+
+def last_before(spans: str, place: str) -> str:
+    """SQL for the stop of the last of `spans` that starts before `place`, 0 if none does, by binary search.
+
+    The spans are in order and don't overlap.
+    """
+    step = "at + shiftleft(1, i)"
+    found = f"""aggregate(sequence(int(log2(size({spans}))), 0, -1), 0,
+        (at, i) -> if(coalesce(get({spans}, {step} - 1).start < {place}, false), {step}, at))"""
+    return f"if(size({spans}) = 0, 0, coalesce(get({spans}, {found} - 1).stop, 0))"
+
+
+def beside(spans: str, others: tuple[str, ...], place: str, test: str) -> str:
+    """SQL for the spans `x` for which `test` holds for the stop of the last span before `place` in each list of `others`.
+
+    The lists are named once in all: Spark would repeat their SQL for every mention.
+    """
+    lists = ", ".join(f"'l{i}', {other}" for i, other in enumerate(others))
+    tests = " and ".join(f"{last_before(f'o.l{i}', place)} {test}" for i in range(len(others)))
+    return once(f"named_struct({lists})", "o", f"filter({spans}, x -> {tests})")
+
+
+def apart(spans: str, *others: str) -> str:
+    """SQL for those of `spans` that overlap none of the lists `others`."""
+    return beside(spans, others, "x.stop", "<= x.start")
 
 
 LUHN = """aggregate(sequence(1, length(d)), 0, (s, i) -> s + case when i % 2 = 1 then int(substring(d, -i, 1))
     else int(substring(d, -i, 1)) * 2 - if(int(substring(d, -i, 1)) > 4, 9, 0) end) % 10 = 0"""
-NONE = "cast(array() as array<struct<kind:string,start:int,stop:int,match:string,before:string,after:string>>)"
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
     """`docs` with `_base`, the spans whose format is checked, and `_others`, candidates that overlap none of them."""
     digits = r"regexp_replace(x.match, '[^0-9]', '')"
-    text = docs.withColumn("_text", F.coalesce("text", F.lit("")))
-    found = text.selectExpr(
+    base = [f"_{kind}" for kind in BASE_KINDS]
+    found = docs.withColumn("_text", F.coalesce("text", F.lit(""))).selectExpr(
         "*",
         f"if(contains(_text, '@'), {spans('_text', EMAIL, 'email')}, {NONE}) _email",
+        f"if(contains(_text, '://'), {spans('_text', ADDRESS, 'address')}, {NONE}) _address",
         "_text rlike '[0-9]' _digits",
     ).selectExpr(
         "*",
@@ -116,29 +159,29 @@ def with_spans(docs: DataFrame) -> DataFrame:
         f"if(_digits, regexp_replace(translate(_text, '{CARD_MARK}', 'x'), {sql_text(CARD_GAP)}, '{CARD_MARK}'), '') _marked",
     ).selectExpr(
         "*",
-        f"""if(_digits, filter(filter({spans('_text', CARD, 'card', '_marked')}, x -> length({digits}) between 13 and 19),
+        f"""if(_digits, filter(filter({spans('_marked', CARD, 'card')}, x -> length({digits}) between 13 and 19),
             x -> exists(array({digits}), d -> {LUHN})), {NONE}) _card""",
     )
-    found = found.withColumn("_base", F.concat(*(f"_{kind}" for kind in BASE_KINDS)))
-    apart = "filter({}, x -> not exists(_base, b -> b.start < x.stop and x.start < b.stop))"
-    secrets, numbers = apart.format(spans("_text", SECRET, "secret")), apart.format(spans("_text", NUMBER, "number"))
+    found = found.withColumn("_base", F.concat(*base))
     groups = f"filter({spans('_text', GROUPS, 'number')}, x -> x.match rlike r'[\\x20\\xA0(/]' and length({digits}) between 7 and 19)"
-    groups, accounts = apart.format(groups), apart.format(spans("_text", ACCOUNT, "number"))
     lead = f"regexp_extract(x.match, {sql_text('^' + LEAD)}, 0)"
     # The span of a value starts after its lead, which counts as text before it.
     values = f"""transform({spans('_text', LEAD + VALUE, 'secret')}, x -> named_struct('kind', x.kind, 'start', x.start + length({lead}),
         'stop', x.stop, 'match', substring(x.match, length({lead}) + 1), 'before', right(x.before || {lead}, 24), 'after', x.after))"""
+    alike = {
+        "_secret": spans("_text", SECRET, "secret"), "_number": spans("_text", NUMBER, "number"), "_groups": groups,
+        "_accounts": spans("_text", ACCOUNT, "number"),
+    }
     found = found.selectExpr(
-        "*", f"if(_digits, {secrets}, {NONE}) _secret", f"if(_digits, {numbers}, {NONE}) _number",
-        f"if(_digits, {groups}, {NONE}) _groups", f"if(_digits, {accounts}, {NONE}) _accounts", f"{apart.format(values)} _values",
+        "*", *(f"if(_digits, {apart(sql, *base, '_address')}, {NONE}) {name}" for name, sql in alike.items()),
+        f"{apart(values, *base)} _values",
     )
-    alone = "filter({}, x -> not exists({}, b -> b.start < x.stop and x.start < b.stop))"
-    found = found.withColumn("_groups", F.expr(f"_accounts || {alone.format('_groups', '_accounts')}"))
-    found = found.withColumn("_number", F.expr(f"array_sort(_groups || {alone.format('_number', '_secret || _groups')})"))
+    found = found.withColumn("_groups", F.expr(f"array_sort(_accounts || {apart('_groups', '_accounts')})"))
+    found = found.withColumn("_number", F.expr(f"array_sort(_groups || {apart('_number', '_secret', '_groups')})"))
     # A value that is part of another candidate is judged with it.
-    whole = "filter(_values, x -> not exists(_secret || _number, b -> b.start <= x.start and x.stop <= b.stop))"
+    whole = beside("_values", ("_secret", "_number"), "x.start + 1", "< x.stop")
     found = found.withColumn("_others", F.expr(f"array_sort(_secret || {whole}) || _number"))
-    return found.drop("_text", "_digits", "_marked", "_groups", "_accounts", "_values", *(f"_{kind}" for kind in BASE_KINDS + ADDED_KINDS))
+    return found.drop("_text", "_digits", "_marked", "_address", "_values", *alike, *base)
 
 
 def reliabilities(patterns: dict[tuple[int, ...], float]) -> dict[tuple[int, ...], float]:
@@ -167,7 +210,8 @@ def reliabilities(patterns: dict[tuple[int, ...], float]) -> dict[tuple[int, ...
 
 def train(found: DataFrame) -> str:
     """The classifier's verdict on a span `x`, as SQL, learned from the candidates of all rows of `with_spans`."""
-    x = found.select(F.explode("_others").alias("x"))
+    # Without `outer`, Spark would look for all spans a second time, to leave out rows that have none.
+    x = found.select(F.explode_outer("_others").alias("x")).where("x is not null")
     columns = [F.expr(sql).alias(name) for name, sql in (LABELERS | {f"is_{k}": v for k, v in FEATURES.items()}).items()]
     rows: list[Row] = x.select(*columns).groupBy(*LABELERS, *(f"is_{k}" for k in FEATURES)).count().collect()
     patterns: dict[tuple[int, ...], float] = defaultdict(float)
@@ -212,11 +256,17 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Of overlapping spans the first is named, and nothing of the others is left. Null texts stay null.
     """
-    cut = """concat_ws('', aggregate(array_sort(spans, (a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.stop - a.stop end),
-        named_struct('at', 0, 'parts', cast(array() as array<string>)),
-        (s, x) -> named_struct('at', greatest(s.at, x.stop), 'parts', if(x.start < s.at, s.parts,
-            s.parts || array(substring(text, s.at + 1, x.start - s.at), '[' || upper(x.kind) || ']'))),
-        s -> s.parts || array(substring(text, s.at + 1))))"""
+    order = "(a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.stop - a.stop end"
+    # Places are found by reading from the start of a text, so each slice of spans is cut from a part of its own.
+    of_slice = f"""aggregate(part, named_struct('at', s.at, 'parts', cast(array() as array<string>)),
+        (t, x) -> named_struct('at', greatest(t.at, x.stop), 'parts', if(x.start < t.at, t.parts,
+            t.parts || array(substring(own, t.at - s.at + 1, x.start - t.at), '[' || upper(x.kind) || ']'))))"""
+    of_slice = once("substring(text, s.at + 1, greatest(part[size(part) - 1].start - s.at, 0))", "own", of_slice)
+    added = once(of_slice, "r", "named_struct('at', r.at, 'parts', s.parts || array(array_join(r.parts, '')))")
+    slices = f"transform(sequence(0, (size(p) - 1) div {SLICE}), k -> slice(p, {SLICE} * k + 1, {SLICE}))"
+    cut = f"""aggregate({slices}, named_struct('at', 0, 'parts', cast(array() as array<string>)), (s, part) -> {added},
+        s -> array_join(s.parts || array(substring(text, s.at + 1)), ''))"""
+    cut = once(f"array_sort(spans, {order})", "p", cut)
     return docs.withColumn("text", F.expr(f"if(text is null or size(spans) = 0, text, {cut})")).drop("spans")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from smolt.llm import personal_data
 
@@ -78,3 +79,18 @@ def test_grouped_numbers_and_values_after_key_words(spark):
     for row in personal_data.find(docs).collect():
         own = [row.text[x.start : x.stop] for x in row.spans]
         assert own == ([private[row.text]] if row.text in private else []), row.text
+
+
+def test_time_grows_with_the_length(spark):
+    """Made-up texts of plain numbers, of calls and of addresses, with far more spans than one slice holds."""
+    number, call, page = "1234567 20 ", "call +1 (504) 555-2652, ", "at https://example.org/articles/2024/05/some-long-title-of-a-page?x=1 or "
+    texts = [number * 90000, call * 30000, page * 10000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    found = personal_data.find(docs).checkpoint()
+    rows = {r.doc_id: r.spans for r in found.collect()}
+    clean = {r.doc_id: r.text for r in personal_data.redact(found).collect()}
+    assert time.monotonic() - began < 60
+    assert [(x.kind, x.start, x.stop) for x in rows[1]] == [("phone", 24 * i + 5, 24 * i + 22) for i in range(30000)]
+    assert clean[1] == "call [PHONE], " * 30000
+    assert rows[2] == [] and clean[2] == texts[2]
