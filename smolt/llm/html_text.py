@@ -145,13 +145,19 @@ class Element:
     indent: int = 0  # of the flow before the element
 
 
+#: Columns of text that a table's column is padded to at most. Longer cells are whole, and shift what follows them.
+WIDEST = 80
+
+
 def aligned(rows: list[list[str]]) -> list[str]:
     """A table's cells as lines, columns padded to the same width; a cell may have several lines."""
     cells = [[cell.split("\n") for cell in row] for row in rows if row]
     wide: list[int] = []
     for row in cells:
         for i, cell in enumerate(row):
-            wide[i:] = [max([*wide[i : i + 1], *map(width, cell)])] + wide[i + 1 :]
+            if i == len(wide):
+                wide.append(0)
+            wide[i] = max([wide[i], *(n for n in map(width, cell) if n <= WIDEST)])
     lines = []
     for row in cells:
         for k in range(max(map(len, row))):

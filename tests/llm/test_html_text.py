@@ -39,6 +39,12 @@ def test_deep_and_long_pages():
     assert visible_text("a " * 100000).count("a") == 100000
 
 
+def test_one_long_cell_does_not_widen_all_rows():
+    """A made-up table with a cell of 100,000 letters above 2,000 short rows."""
+    text = visible_text("<table><tr><td>" + "x" * 100000 + "<td>end" + "<tr><td>ab<td>c<tr><td>a<td>d" * 1000 + "</table>")
+    assert text.split("\n") == ["x" * 100000 + "  end", *["ab  c", "a   d"] * 1000]
+
+
 class Words(HTMLParser):
     """Words outside the elements that are not shown."""
 
