@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,6 +46,7 @@ PIECES = (
 # there the vocabulary's own split pattern always has a boundary too, so runs can be tokenized one by one.
 _BARE = "\v"
 _UNUSUAL_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x0b| \z"
+_CLOSES = r"""[.!?]\z|(\A|[.!?])["')]\z"""
 _RUN = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
@@ -76,30 +76,35 @@ class Encoder:
         at[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(slow))
         return both.take(pa.array(at))
 
-    def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def encode_runs(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all runs, one after another; for each run their number, and whether it ends a sentence or starts a line."""
-        plain = [run[1:] if run[:1] == _BARE else run if run[:1] == "\n" else " " + run for run in runs]
+        bare, breaks = pc.starts_with(runs, _BARE), pc.starts_with(runs, "\n")
+        space = pc.if_else(pc.or_(bare, breaks), pa.scalar("", runs.type), pa.scalar(" ", runs.type))
+        plain = pc.binary_join_element_wise(space, runs, pa.scalar("", runs.type))
+        plain = pc.replace_with_mask(plain, bare, pc.utf8_slice_codeunits(runs.filter(bare), 1))
         # Runs that start with white space and don't end with it can stand in one text without changing each other.
-        joins = np.array([bool(run) and run[0].isspace() and not run[-1].isspace() for run in plain], bool)
-        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
-        together, alone = [plain[i] for i in order[: joins.sum()]], [plain[i] for i in order[joins.sum() :]]
-        blocks = ["".join(together[i : i + 2000]) for i in range(0, len(together), 2000)] + alone
+        first, last = pc.utf8_slice_codeunits(plain, 0, 1), pc.utf8_slice_codeunits(plain, -1)
+        joins = pc.and_not(pc.utf8_is_space(first), pc.utf8_is_space(last))
+        together, alone = plain.filter(joins), plain.filter(pc.invert(joins))
+        ends = pa.array([*range(0, len(together), 2000), len(together)], pa.int32())
+        blocks = pc.binary_join(pa.ListArray.from_arrays(ends, together), pa.scalar("", runs.type)).to_pylist() + alone.to_pylist()
         parts = []
         for i in range(0, len(blocks), 20):  # the library's results take far more memory than the ids
-            coded = self.tokenizer.encode_batch(blocks[i : i + 20], add_special_tokens=False)
+            coded = self.tokenizer.encode_batch_fast(blocks[i : i + 20], add_special_tokens=False)
             parts += [np.array(x.ids, np.int32) for x in coded]
         ids = np.concatenate([np.zeros(0, np.int32), *parts])
-        run_bytes = np.array([len(plain[i].encode()) for i in order], np.int64)
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(run_bytes), side="left") + 1
-        ends[np.cumsum(run_bytes) == 0] = 0
+        joins = joins.to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        run_ends = np.cumsum(pc.binary_length(plain).to_numpy()[order])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), run_ends, side="left") + 1
+        ends[run_ends == 0] = 0
         starts = np.concatenate([[0], ends[:-1]])
         sizes = np.empty(len(plain), np.int64)
         sizes[order] = ends - starts
         back = np.empty(len(plain), np.int64)
         back[order] = starts
-        closes = [run[-1:] in ".!?" or run[-2:-1] in ".!?" and run[-1:] in "\"')" for run in runs]
-        breaks = [run[:1] == "\n" for run in runs]
-        return ids[spread(back, sizes)], sizes, np.array(closes, bool), np.array(breaks, bool)
+        closes = pc.match_substring_regex(runs, _CLOSES)
+        return ids[spread(back, sizes)], sizes, closes.to_numpy(zero_copy_only=False), breaks.to_numpy(zero_copy_only=False)
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -114,17 +119,18 @@ def best_cuts(at: np.ndarray, penalty: np.ndarray, window: int) -> list[int]:
     The last position is always cut at. A cut costs its penalty, a window the tokens it lacks.
     """
     places, fines = at.tolist(), penalty.tolist()
-    before = [0] * len(places)
-    open_cuts: deque[tuple[int, int, int]] = deque([(0, 0, 0)])  # (cost + place, place, number), costs ascending
+    before, totals = [0] * len(places), [0]  # totals: the cost of cutting at a position, plus the position
+    queue, head = [0], 0  # numbers of positions from `head` on, their totals ascending
     for j in range(1, len(places)):
-        here = places[j]
-        while here - open_cuts[0][1] > window:
-            open_cuts.popleft()
-        least, _, before[j] = open_cuts[0]
-        total = least + window + fines[j]  # the cost of cutting here, plus `here`
-        while open_cuts and open_cuts[-1][0] >= total:
-            open_cuts.pop()
-        open_cuts.append((total, here, j))
+        least = places[j] - window
+        while places[queue[head]] < least:
+            head += 1
+        before[j] = queue[head]
+        total = totals[queue[head]] + window + fines[j]
+        while len(queue) > head and totals[queue[-1]] >= total:
+            queue.pop()
+        queue.append(j)
+        totals.append(total)
     cuts, j = [], len(places) - 1
     while j > 0:
         cuts.append(places[j])
@@ -134,15 +140,15 @@ def best_cuts(at: np.ndarray, penalty: np.ndarray, window: int) -> list[int]:
 
 def cut_places(doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Allowed cuts with their penalties, for `best_cuts`."""
-    ends = np.union1d(doc_ends, sentence_ends)
-    ends = np.concatenate([[0], ends[ends > 0]])
+    fines = np.full(doc_ends[-1] + 1, -1, np.int8)  # below 0 where no cut is allowed
+    fines[sentence_ends] = SENTENCE_PENALTY
+    fines[doc_ends] = fines[0] = 0
+    ends = np.flatnonzero(fines >= 0)
     inner = (np.diff(ends) - 1) // INNER_STEP
     extra = np.repeat(ends[:-1], inner) + INNER_STEP * (spread(np.zeros(len(inner), np.int64), inner) + 1)
-    at = np.concatenate([ends, extra])
-    penalty = np.full(len(at), INNER_PENALTY)
-    penalty[: len(ends)] = np.where(np.isin(ends, doc_ends), 0, SENTENCE_PENALTY)
-    order = np.argsort(at, kind="stable")
-    return at[order], penalty[order]
+    fines[extra] = INNER_PENALTY
+    at = np.flatnonzero(fines >= 0)
+    return at, fines[at]
 
 
 def pack_run(ids: np.ndarray, doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> dict[str, np.ndarray]:
@@ -177,7 +183,7 @@ def pack_step(step: pa.RecordBatch, encoder: Encoder, window: int) -> Iterator[d
         distinct.append(own)
     together = pa.concat_arrays(distinct).dictionary_encode()
     numbers = np.split(together.indices.to_numpy(zero_copy_only=False), np.cumsum([len(x) for x in distinct])[:-1])
-    slices = (together.dictionary.slice(i, RUNS).to_pylist() for i in range(0, max(1, len(together.dictionary)), RUNS))
+    slices = (together.dictionary.slice(i, RUNS) for i in range(0, max(1, len(together.dictionary)), RUNS))
     ids, sizes, closes, breaks = (np.concatenate(x) for x in zip(*map(encoder.encode_runs, slices)))
     id_ends = np.cumsum(sizes)
     del distinct, together

@@ -4,6 +4,7 @@ import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from smolt.llm import packing
@@ -40,6 +41,19 @@ def test_pieces_rebuild_every_document(spark):
         assert all(p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes()) for p in own)
 
 
+def test_runs_are_encoded_as_one_column():
+    """Runs stay in Arrow; each one's ids are the tokenizer's, with a space before it unless it is marked or starts a line."""
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    runs = {"word": " word", "\vThe": "The", "\nline.": "\nline.", "\v": "", "end!\"": " end!\"", "é漢\t": " é漢\t", '"': ' "', "\v ": " "}
+    ids, sizes, closes, breaks = packing.Encoder(path).encode_runs(pa.array(runs, pa.large_string()))
+    expected = [Tokenizer.from_file(path).encode(x, add_special_tokens=False).ids for x in runs.values()]
+    assert sizes.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+    assert closes.tolist() == [False, False, True, False, True, False, True, False]
+    assert breaks.tolist() == [False, False, True, False, False, False, False, False]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, tokenizer_file("byte_bpe_50k.json")).collect() == []
