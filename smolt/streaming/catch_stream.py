@@ -120,6 +120,16 @@ def _version(table: str, n: int) -> str:
     return f"{table}/v={n}"
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """The table written to ``path`` and read back, so that each use of it reads its result instead of making it again."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _samples_path(state_dir: str) -> str:
+    return f"{state_dir}/valid_samples"
+
+
 def run_catch_stream(
     spark: SparkSession,
     root: str,
@@ -130,22 +140,23 @@ def run_catch_stream(
 ) -> str:
     """Consumes every available file of ``stream`` into the keyed clean-catch table under ``state_dir``.
 
-    ``on_batch`` gets the whole table and the changed rows after each batch. Returns
-    the path of the result table's newest version.
+    ``on_batch`` gets the whole table and the changed rows after each batch. The valid
+    samples, the sums of the corrections and the rows changed by the newest batch are
+    kept beside the table. Returns the path of the result table's newest version.
     """
     samples = read_table(spark, root, "net_samples")
     stations = read_table(spark, root, "survey_stations")
     corrected = read_table(spark, root, "corrected_tags")
-    valid = E.valid_samples(samples, stations, cfg)
+    valid = _stored(E.valid_samples(samples, stations, cfg), _samples_path(state_dir))
     table = f"{state_dir}/clean_catch"
-    static = static_correction_sums(corrected, valid, cfg.cutover)
+    static = _stored(static_correction_sums(corrected, valid, cfg.cutover), f"{state_dir}/correction_sums")
     if latest_version(spark, table) is None:
         # Version 0 holds the corrected rows alone; stream batches start at version 1.
         _finish(static).write.mode("overwrite").parquet(_version(table, 0))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = spark.read.parquet(_version(table, batch_id))
-        changed = _finish(_combine(batch, static))
+        changed = _stored(_finish(_combine(batch, static)), f"{state_dir}/changed")
         kept = previous.join(changed.select(*KEYS), _null_safe_on(previous, changed), "left_anti")
         out = _version(table, batch_id + 1)
         kept.unionByName(changed).write.mode("overwrite").parquet(out)
@@ -194,13 +205,12 @@ def ingest_catch_stream(
 
 
 def steelhead_trawl_annual_from(
-    clean: DataFrame, trawl: DataFrame, origins: list[str], years: list[int] | None = None
+    counts: DataFrame, trawl: DataFrame, origins: list[str], years: list[int] | None = None
 ) -> DataFrame:
-    """Steelhead trawl annual means of the given field years, or of all, from a cleaned catch table."""
+    """Steelhead trawl annual means of the given field years, or of all, from the origin counts of all trawl samples."""
     if years is not None:
         trawl = trawl.filter(F.col("FieldYear").isin(years))
-    counts = O.steelhead_origin_counts(clean, trawl)
-    domain = clean.sparkSession.createDataFrame([(o,) for o in origins], "Origin string")
+    domain = counts.sparkSession.createDataFrame([(o,) for o in origins], "Origin string")
     eff = trawl.select("SampleID", "Volume", *sorted({c for lv in R.TRAWL_LEVELS for c in lv}))
     monthly = R.nested_means(eff, counts.select("SampleID", "Origin", "Count"), domain, ["Origin"], R.TRAWL_LEVELS)
     return R.annual_means(monthly.withColumn("OrganismCode", F.lit(C.STEELHEAD)),
@@ -218,11 +228,11 @@ def catch_stream_annual_means(
     """
     state = state_folder(spark, root, out_root, "catch_stream_annual", cfg)
     result = f"{state}/steelhead_trawl_annual_means"
-    trawl = E.trawl_effort(E.valid_samples(read_table(spark, root, "net_samples"),
-                                           read_table(spark, root, "survey_stations"), cfg))
 
     def refresh(clean: DataFrame, changed: DataFrame | None = None) -> None:
-        origins = sorted(r[0] for r in R.category_domain(O.steelhead_origin_counts(clean, trawl), trawl).collect())
+        trawl = E.trawl_effort(spark.read.parquet(_samples_path(state)))
+        counts = O.steelhead_origin_counts(clean, trawl).persist()
+        origins = sorted(r[0] for r in R.category_domain(counts, trawl).collect())
         years = None
         if changed is not None and path_exists(spark, f"{result}/_SUCCESS"):
             known = sorted(r[0] for r in spark.read.parquet(result).select("Origin").distinct().collect())
@@ -231,8 +241,9 @@ def catch_stream_annual_means(
                 touched = trawl.join(rows, "SampleID", "left_semi").select("FieldYear").distinct()
                 years = [r[0] for r in touched.collect()]
         if years != []:
-            (steelhead_trawl_annual_from(clean, trawl, origins, years)
+            (steelhead_trawl_annual_from(counts, trawl, origins, years)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("FieldYear").parquet(result))
+        counts.unpersist()
 
     path = run_catch_stream(spark, root, catch_stream(spark, root), state, cfg, on_batch=refresh)
     if not path_exists(spark, f"{result}/_SUCCESS"):

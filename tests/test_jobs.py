@@ -98,6 +98,14 @@ def test_catch_stream_survives_a_restart(spark, small, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_rows_of_a_batch_are_summed_once(spark, small, scratch):
+    """What a batch changed is read from its stored result, not made from the catch files again."""
+    files = []
+    S.run_catch_stream(spark, small, S.catch_stream(spark, small), f"{scratch}/summed_once",
+                       on_batch=lambda table, changed: files.extend(changed.inputFiles()))
+    assert files and all("/summed_once/changed/" in file for file in files)
+
+
 def test_backfill_years_equal_single_year_reports(spark, small, scratch):
     """Values of an early year, in a folder with the ten tables of that year alone; a second run skips what is complete."""
     out, cfg = f"{scratch}/backfill", C.DEFAULT.for_year(2008)
