@@ -137,14 +137,14 @@ def correction_impact_job(
     """What the late tag corrections change: every annual rate with the catch as recorded and as corrected.
 
     With a cutover before the first sample no catch is replaced, so the same plan
-    gives the rates of the catch as recorded. Both runs share the samples' effort;
-    each takes its race groups and origins from its own catch.
+    gives the rates of the catch as recorded. Both runs share the samples' effort and
+    the sums of the recorded catch; each takes its race groups and origins from its own catch.
     """
     RL.require_text_columns(stored_schema(spark, root, "hatchery_releases"))
     tables = load_survey(spark, root)
     corrected = SurveyRun(tables, cfg)
     recorded = SurveyRun(tables, replace(cfg, cutover=cfg.window_start - timedelta(days=1)))
-    recorded.valid = corrected.valid
+    corrected.share_with(recorded)
     keys = ["FieldYear", "Location", "Species", "Origin"]
     rates = [
         run.combined_annual().select(*keys, F.col("AvgCPUE").alias(name))
